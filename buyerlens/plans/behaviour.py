@@ -305,3 +305,58 @@ SELECT 'review', 'no_match', CAST(COUNT(*) AS BIGINT), CAST(COUNT(DISTINCT cid)
 FROM movie_review_raw WHERE cid IS NOT NULL
   AND cid NOT IN (SELECT customer_id FROM user_purchase WHERE customer_id IS NOT NULL)
 """
+
+
+# ---------------------------------------------------------------------------
+# Approximate summaries
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct purchasing, reviewing and shared customers, in one row.
+
+    The ids of both sides are tagged with a side bit and reduced to one row
+    per id with the OR of its bits (map-side combined, so a hot id costs one
+    row per task); the three counts are then one global aggregation.  The
+    counts are exact; the shared count cannot be estimated well from separate
+    sketches, and the distinct reduction costs the same as building them.
+    """
+    p = tables.purchases(spark, source_dir).select(F.col("customer_id").alias("k"), F.lit(1).alias("side"))
+    r = tables.reviews(spark, source_dir).select(F.col("cid").alias("k"), F.lit(2).alias("side"))
+    ids = (
+        p.unionAll(r)
+        .where(F.col("k").isNotNull())
+        .groupBy("k")
+        .agg(F.bit_or("side").alias("sides"))
+    )
+    return ids.agg(
+        F.count_if(F.col("sides").bitwiseAND(1) == 1).cast("double").alias("purchasing_customers"),
+        F.count_if(F.col("sides").bitwiseAND(2) == 2).cast("double").alias("reviewing_customers"),
+        F.count_if(F.col("sides") == 3).cast("double").alias("shared_customers"),
+    )
+
+
+APPROX_DISTINCT_CUSTOMERS_SQL = """
+SELECT CAST((SELECT COUNT(DISTINCT customer_id) FROM user_purchase) AS DOUBLE) AS purchasing_customers,
+       CAST((SELECT COUNT(DISTINCT cid) FROM movie_review_raw) AS DOUBLE) AS reviewing_customers,
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT customer_id FROM user_purchase WHERE customer_id IS NOT NULL
+                                   INTERSECT SELECT DISTINCT cid FROM movie_review_raw WHERE cid IS NOT NULL) s)
+            AS DOUBLE) AS shared_customers
+"""
+
+SPEND_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
+
+
+def approx_spend_quantiles(
+    spark: SparkSession, source_dir: str, probabilities=SPEND_PROBABILITIES, accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate quantiles of the non-null per-customer spend totals.
+
+    ``percentile_approx`` keeps a mergeable summary per task, so the totals
+    are never sorted or gathered; the rank error is at most ``n / accuracy``.
+    """
+    totals = M.purchase_totals(tables.purchases(spark, source_dir)).where(F.col("amount_spent").isNotNull())
+    probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    q = totals.agg(F.percentile_approx("amount_spent", probs, accuracy).alias("q"))
+    return q.select(F.explode(F.arrays_zip(probs.alias("probability"), F.col("q").alias("amount"))).alias("z")).select(
+        F.col("z.probability").alias("probability"), F.col("z.amount").cast("decimal(38,3)").alias("amount")
+    )
