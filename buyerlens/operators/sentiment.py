@@ -73,14 +73,17 @@ def is_holdout(review_id: F.Column | str = "review_id", modulus: int = 5) -> F.C
     return F.pmod(c, F.lit(modulus)) == 0
 
 
-def fit_sentiment(reviews: DataFrame, labels: DataFrame, model_path: str | None = None, **params) -> SentimentFit:
-    """Train on the non-holdout labels, evaluate on the holdout and save the model."""
+def fit_sentiment(reviews: DataFrame, labels: DataFrame, model_path: str, **params) -> SentimentFit:
+    """Train on the non-holdout labels, save the model, and evaluate it on the holdout.
+
+    Scoring uses the saved model as loaded back: the in-memory model keeps its
+    training summary, which holds the session and cannot be shipped to tasks.
+    """
     examples = training_examples(reviews, labels)
     train = examples.where(~is_holdout())
     holdout = examples.where(is_holdout())
-    model = sentiment_pipeline(**params).fit(train)
-    if model_path is not None:
-        model.write().overwrite().save(model_path)
+    sentiment_pipeline(**params).fit(train).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = score(model, holdout)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),

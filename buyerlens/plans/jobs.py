@@ -317,6 +317,11 @@ REVIEW_JOB_SQL = """
 SELECT cid, review_str IS NOT NULL AS positive_review FROM movie_review_raw
 """
 
+PROCESS_DATA_JOB_SQL = """
+SELECT 'movie_review' AS table_name, 'manual' AS run_id, CAST(COUNT(*) AS BIGINT) AS row_count FROM movie_review_raw
+UNION ALL SELECT 'user_purchase', 'manual', CAST(COUNT(*) AS BIGINT) FROM user_purchase
+"""
+
 PURCHASE_JOB_SQL = """
 SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country
 FROM user_purchase

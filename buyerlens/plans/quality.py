@@ -35,6 +35,13 @@ def purchase_file_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.dedupe_deliveries(tables.purchase_file_lines(spark, source_dir))
 
 
+PURCHASE_FILE_DEDUPE_SQL = """
+SELECT DISTINCT ON (file_name, line_number) *
+FROM purchase_file_lines
+ORDER BY file_name, line_number
+"""
+
+
 def load_purchase_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Append valid lines to the typed table and failing lines to the quarantine.
 
