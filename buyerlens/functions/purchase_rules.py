@@ -28,7 +28,8 @@ from buyerlens.schemas import VARCHAR_LIMITS
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+DATE_FORMAT = "M/d/yyyy H:mm"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 PRICE_LIMIT = 100000  # exclusive bound of |price| for DECIMAL(8,3)
 
@@ -61,14 +62,8 @@ def parse_int(name: str) -> Column:
 def parse_timestamp(name: str) -> Column:
     """The field as TIMESTAMP_NTZ from ``M/d/yyyy H:mm``, or null when invalid."""
     s = field(name)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, DATE_PATTERN, i).cast("int")
-
-    return F.when(
-        s.rlike(DATE_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+    valid = s.rlike(DATE_PATTERN) & F.try_to_timestamp(s, F.lit(DATE_FORMAT)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(s, F.lit(DATE_FORMAT)))
 
 
 def parse_price(name: str) -> Column:
@@ -95,15 +90,19 @@ def typed_fields() -> dict[str, Column]:
 
 def failure_reasons() -> Column:
     """Sorted array of the names of every rule the line breaks (empty when valid)."""
-    checks = [
-        (field(c), F.length(field(c)) > limit, f"{c}_too_long")
-        for c, limit in VARCHAR_LIMITS.items()
-    ]
-    checks += [
-        (field("quantity"), parse_int("quantity").isNull(), "bad_quantity"),
-        (field("customer_id"), parse_int("customer_id").isNull(), "bad_customer_id"),
-        (field("invoice_date"), parse_timestamp("invoice_date").isNull(), "bad_invoice_date"),
-        (field("unit_price"), parse_price("unit_price").isNull(), "bad_unit_price"),
-    ]
-    flags = [F.when(raw.isNotNull() & bad, F.lit(name)) for raw, bad, name in checks]
-    return F.array_sort(F.array_compact(F.array(*flags)))
+    return reasons_from(typed_fields())
+
+
+def reasons_from(typed: dict[str, Column]) -> Column:
+    """The failed rule names, given the raw fields and their parsed values.
+
+    ``typed`` maps each parsed column to an expression; passing column
+    references to already computed values keeps every field parsed once.
+    """
+    broken = {f"{c}_too_long": F.length(field(c)) > limit for c, limit in VARCHAR_LIMITS.items()}
+    for c in ("quantity", "customer_id", "invoice_date", "unit_price"):
+        broken[f"bad_{c}"] = field(c).isNotNull() & typed[c].isNull()
+    # Concatenating one- or zero-element arrays in name order keeps the
+    # expression inside generated code (no lambda functions) and sorted.
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(broken[name], F.array(F.lit(name))).otherwise(none) for name in REASONS])

@@ -5,30 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.purchase_rules import failure_reasons, typed_fields
+from buyerlens.functions.purchase_rules import reasons_from, typed_fields
 from buyerlens.schemas import PURCHASE_COLUMNS
 
 RAW_COLUMNS = ("file_name", "line_number", "file_date", *PURCHASE_COLUMNS)
+_PARSED = ("quantity", "customer_id", "invoice_date", "unit_price")
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """The raw lines plus their parsed values (``typed_<column>``) and ``reasons``.
+
+    Each field is parsed once: the parsed values are computed in one
+    projection and both the typed output and the rule checks refer to them.
+    """
+    typed = typed_fields()
+    parsed = lines.select("*", *[typed[c].alias(f"typed_{c}") for c in _PARSED])
+    refs = {**typed, **{c: F.col(f"typed_{c}") for c in _PARSED}}
+    return parsed.withColumn("reasons", reasons_from(refs))
 
 
 def with_reasons(lines: DataFrame) -> DataFrame:
     """Add ``reasons``: the sorted names of every rule each line breaks."""
-    return lines.withColumn("reasons", failure_reasons())
+    return checked_lines(lines).drop(*[f"typed_{c}" for c in _PARSED])
+
+
+def valid_from_checked(checked: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> DataFrame:
+    typed = typed_fields()
+    cols = [F.col(f"typed_{c}").alias(c) if c in _PARSED else typed[c].alias(c) for c in PURCHASE_COLUMNS]
+    return checked.where(F.size("reasons") == 0).select(*keep, *cols)
+
+
+def quarantine_from_checked(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("reasons") > 0).select(*RAW_COLUMNS, "reasons")
 
 
 def typed_valid_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> DataFrame:
     """The lines that break no rule, with their fields parsed to the declared types."""
-    typed = typed_fields()
-    return (
-        with_reasons(lines)
-        .where(F.size("reasons") == 0)
-        .select(*keep, *[typed[c].alias(c) for c in PURCHASE_COLUMNS])
-    )
+    return valid_from_checked(checked_lines(lines), keep)
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """The lines that break at least one rule, as raw text plus ``reasons``."""
-    return with_reasons(lines).where(F.size("reasons") > 0).select(*RAW_COLUMNS, "reasons")
+    return quarantine_from_checked(checked_lines(lines))
 
 
 def rejects_by_reason(lines: DataFrame) -> DataFrame:
@@ -46,13 +64,17 @@ def file_status(lines: DataFrame) -> DataFrame:
 
     A file is loaded only when none of its lines breaks a rule.
     """
-    bad = F.size(failure_reasons()) > 0
+    return status_from_checked(with_reasons(lines))
+
+
+def status_from_checked(checked: DataFrame) -> DataFrame:
+    """:func:`file_status` from lines that already carry ``reasons``."""
     return (
-        lines.groupBy("file_name")
+        checked.groupBy("file_name")
         .agg(
             F.max("file_date").alias("file_date"),
             F.count(F.lit(1)).alias("line_count"),
-            F.count_if(bad).alias("bad_line_count"),
+            F.count_if(F.size("reasons") > 0).alias("bad_line_count"),
         )
         .select(
             "file_name",

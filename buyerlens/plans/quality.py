@@ -8,12 +8,13 @@ table, quarantine the rest with every reason they fail, and report rejects.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.operators import validation as V
 from buyerlens.schemas import PURCHASE_COLUMNS
-from buyerlens.session import new_workspace
+from buyerlens.session import new_workspace, spread
 from buyerlens.sources import tables
 
 
@@ -46,15 +47,21 @@ def load_purchase_lines(lines: DataFrame, typed_path: str, quarantine_path: str)
     """Append valid lines to the typed table and failing lines to the quarantine.
 
     Both are Parquet datasets.  Every input line lands in exactly one of them.
+    The checked lines are persisted for the two writes, so each line is
+    parsed once; a lost executor's share is recomputed from the input.
     """
-    V.typed_valid_lines(lines).write.mode("append").parquet(typed_path)
-    V.quarantined_lines(lines).write.mode("append").parquet(quarantine_path)
+    checked = V.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        V.valid_from_checked(checked).write.mode("append").parquet(typed_path)
+        V.quarantine_from_checked(checked).write.mode("append").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
 
 
 def purchase_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed lines into a fresh typed table and quarantine; return the typed rows."""
     ws = new_workspace(spark, "load")
-    lines = tables.purchase_file_lines(spark, source_dir)
+    lines = spread(tables.purchase_file_lines(spark, source_dir))
     load_purchase_lines(lines, ws.path("typed", "user_purchase"), ws.path("quarantine", "user_purchase"))
     return spark.read.parquet(ws.path("typed", "user_purchase"))
 
@@ -62,34 +69,40 @@ def purchase_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def purchase_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed lines into a fresh typed table and quarantine; return the quarantine."""
     ws = new_workspace(spark, "quarantine")
-    lines = tables.purchase_file_lines(spark, source_dir)
+    lines = spread(tables.purchase_file_lines(spark, source_dir))
     load_purchase_lines(lines, ws.path("typed", "user_purchase"), ws.path("quarantine", "user_purchase"))
     return spark.read.parquet(ws.path("quarantine", "user_purchase"))
 
 
 def purchase_rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bad landed lines per file date and failure reason."""
-    return V.rejects_by_reason(tables.purchase_file_lines(spark, source_dir))
+    return V.rejects_by_reason(spread(tables.purchase_file_lines(spark, source_dir)))
 
 
-def load_files_all_or_nothing(lines: DataFrame, typed_path: str) -> DataFrame:
-    """Load each file whole or not at all; returns the per-file status.
+def load_files_all_or_nothing(lines: DataFrame, typed_path: str, status_path: str) -> DataFrame:
+    """Load each file whole or not at all; write and return the per-file status.
 
-    The per-file status is one row per file.  The typed rows of the loaded
-    files are appended to ``typed_path``; a file with any bad line adds none.
+    The status has one row per file and is written first.  The typed rows of
+    the files it marks loaded are then appended to ``typed_path``; a file
+    with any bad line adds none.  The lines are checked once (persisted for
+    both steps).
     """
-    status = V.file_status(lines)
-    loaded = status.where(F.col("status") == "loaded").select("file_name")
-    V.typed_valid_lines(lines.join(loaded, "file_name", "left_semi")).write.mode("append").parquet(typed_path)
+    checked = V.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        V.status_from_checked(checked).write.mode("overwrite").parquet(status_path)
+        status = lines.sparkSession.read.parquet(status_path)
+        loaded = status.where(F.col("status") == "loaded").select("file_name")
+        V.valid_from_checked(checked.join(loaded, "file_name", "left_semi")).write.mode("append").parquet(typed_path)
+    finally:
+        checked.unpersist()
     return status
 
 
 def csv_load_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-or-nothing typed load of each landed purchase file; returns per-file status."""
     ws = new_workspace(spark, "filesload")
-    lines = tables.purchase_file_lines(spark, source_dir)
-    load_files_all_or_nothing(lines, ws.path("typed", "user_purchase"))
-    return V.file_status(lines)
+    lines = spread(tables.purchase_file_lines(spark, source_dir))
+    return load_files_all_or_nothing(lines, ws.path("typed", "user_purchase"), ws.path("load_status", "user_purchase"))
 
 
 # DuckDB statement of the typing rules, shared by the checks below.

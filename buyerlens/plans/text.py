@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from buyerlens.functions.stopwords import ENGLISH_STOP_WORDS
 from buyerlens.functions.text import placeholder_sentiment, positive_flag, remove_stop_words, tokenize
 from buyerlens.operators import text_features as TF
+from buyerlens.session import spread
 from buyerlens.sources import tables
 
 
+def _reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review table, spread over the cores for the per-row text work."""
+    return spread(tables.reviews(spark, source_dir))
+
+
 def review_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per token of each review: ``review_id``, ``pos`` and ``token``."""
-    r = tables.reviews(spark, source_dir)
+    r = _reviews(spark, source_dir)
     return r.select("review_id", F.posexplode(tokenize("review_str")).alias("pos", "token")).select(
         "review_id", F.col("pos").cast("int"), "token"
     )
@@ -40,7 +46,7 @@ FROM (SELECT review_id, {_TOKENS_DUCKDB} AS toks FROM movie_review_raw) t,
 
 def review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per token kept after stop-word removal, with its position among kept tokens."""
-    r = tables.reviews(spark, source_dir)
+    r = _reviews(spark, source_dir)
     terms = remove_stop_words(tokenize("review_str"))
     return r.select("review_id", F.posexplode(terms).alias("pos", "token")).select(
         "review_id", F.col("pos").cast("int"), "token"
@@ -59,22 +65,22 @@ FROM kept, range(1, len(terms) + 1) AS r(i)
 
 def hashing_term_counts(spark: SparkSession, source_dir: str, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
     """Per review row and hash bucket, the number of its kept terms in the bucket."""
-    return TF.bucket_term_counts(tables.reviews(spark, source_dir), width)
+    return TF.bucket_term_counts(_reviews(spark, source_dir), width)
 
 
 def idf_weights(spark: SparkSession, source_dir: str, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
     """The IDF weight of each hash bucket, fitted over the whole review corpus."""
-    return TF.idf_table(tables.reviews(spark, source_dir), width)
+    return TF.idf_table(_reviews(spark, source_dir), width)
 
 
 def review_tfidf_features(spark: SparkSession, source_dir: str, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
     """TF-IDF weight of each review row's non-zero buckets, fitted on the same corpus."""
-    return TF.tfidf_entries(tables.reviews(spark, source_dir), width)
+    return TF.tfidf_entries(_reviews(spark, source_dir), width)
 
 
 def sentiment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """'positive' for reviews with a feature vector (text not null), else 'neutral'."""
-    r = tables.reviews(spark, source_dir)
+    r = _reviews(spark, source_dir)
     return r.select("review_id", "cid", placeholder_sentiment("review_str").alias("sentiment"))
 
 
@@ -86,7 +92,7 @@ FROM movie_review_raw
 
 def positive_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The never-null ``positive_review`` flag derived from the sentiment label."""
-    r = tables.reviews(spark, source_dir)
+    r = _reviews(spark, source_dir)
     return r.select(
         "review_id", "cid", positive_flag(placeholder_sentiment("review_str")).alias("positive_review")
     )
@@ -104,7 +110,7 @@ def approx_top_terms(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
     very frequent term costs one row per task before the shuffle, and the top
     ``k`` is a bounded ``TakeOrderedAndProject``.
     """
-    r = tables.reviews(spark, source_dir)
+    r = _reviews(spark, source_dir)
     terms = r.select(F.explode(remove_stop_words(tokenize("review_str"))).alias("term"))
     return (
         terms.where(F.col("term") != "")

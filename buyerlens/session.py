@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,6 +32,23 @@ def enable_checkpoints(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/lineage")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A small input stored as one file scans as one partition, so text parsing
+    or validation on it would run on one core.  When the scan yields fewer
+    partitions than the session's default parallelism (or ``min_partitions``),
+    the rows are spread evenly by their position in the scan (unique, so no
+    value or group of copies can pile up in one partition, and the same on a
+    recomputation of the scan); a large input already scans as many
+    partitions and is returned unchanged, with no shuffle added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, F.monotonically_increasing_id())
+    return df
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder and a catalog database that belong to one run of a job."""

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from buyerlens.functions.purchase_rules import failure_reasons
 from buyerlens.operators import validation as V
 from buyerlens.plans import quality as Q
 from buyerlens.schemas import PURCHASE_FILE_LINES
@@ -87,9 +88,12 @@ def test_valid_plus_quarantined_equals_input(spark, odd):
 
 def test_all_or_nothing_file_load(spark, tmp_path):
     lines = lines_df(spark)
-    clean = lines.where(F.size(V.failure_reasons()) == 0).withColumn("file_name", F.lit("landing/clean.csv"))
+    clean = lines.where(F.size(failure_reasons()) == 0).withColumn("file_name", F.lit("landing/clean.csv"))
     both = lines.unionByName(clean)
-    status = {r["file_name"]: r for r in Q.load_files_all_or_nothing(both, str(tmp_path / "typed")).collect()}
+    status = {
+        r["file_name"]: r
+        for r in Q.load_files_all_or_nothing(both, str(tmp_path / "typed"), str(tmp_path / "status")).collect()
+    }
     assert status["landing/f.csv"]["status"] == "rejected"
     assert status["landing/clean.csv"]["status"] == "loaded"
     assert status["landing/clean.csv"]["bad_line_count"] == 0
