@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators.metrics import AMOUNT_TYPE, apply_fanout
 from buyerlens.schemas import MOVIE_REVIEW_RAW, USER_PURCHASE
-from buyerlens.streaming.common import read_latest_snapshot, read_stream, snapshot_sink
+from buyerlens.streaming.common import batch_folder_sink, read_stream
 
 
 def customer_metric_stream(
@@ -23,8 +23,11 @@ def customer_metric_stream(
     Both streams are mapped to one shape (customer, amount, line, review,
     positive) and unioned, so one streaming aggregation keyed by customer
     keeps S, P, R and R+ in the state store; the checkpoint lets the job
-    resume after a stop.  Each batch writes the full totals as a snapshot;
-    :func:`read_customer_metrics` turns them into the published metrics.
+    resume after a stop.  In update mode each micro-batch emits only the
+    customers it changed, with their new totals, into a folder named after
+    the batch id: the output grows with the batch, not with the number of
+    customers, and a replayed batch replaces its own folder.
+    :func:`read_customer_metrics` takes each customer's latest totals.
     """
     purchases = read_stream(spark, purchase_source, USER_PURCHASE, max_files_per_trigger=max_files_per_trigger)
     reviews = read_stream(spark, review_source, MOVIE_REVIEW_RAW, max_files_per_trigger=max_files_per_trigger)
@@ -54,15 +57,27 @@ def customer_metric_stream(
         )
     )
     return (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_sink(out))
+        .foreachBatch(batch_folder_sink(out))
         .trigger(availableNow=True)
         .start()
     )
 
 
+TOTAL_COLUMNS = ("amount_spent", "num_lines", "num_reviews", "num_positive_reviews")
+
+
+def latest_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Each customer's totals from the last batch that changed them."""
+    changes = spark.read.parquet(out)
+    latest = changes.groupBy("customer_id").agg(
+        F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch")).alias("t")
+    )
+    return latest.select("customer_id", *[F.col(f"t.{c}").alias(c) for c in TOTAL_COLUMNS])
+
+
 def read_customer_metrics(spark: SparkSession, out: str) -> DataFrame:
-    """The behaviour metrics from the latest totals snapshot (customers on both sides)."""
-    totals = read_latest_snapshot(spark, out)
+    """The behaviour metrics from the latest totals (customers on both sides)."""
+    totals = latest_totals(spark, out)
     return apply_fanout(totals.where((F.col("num_lines") > 0) & (F.col("num_reviews") > 0)))
