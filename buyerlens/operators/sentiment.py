@@ -40,7 +40,7 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("review_str").isNotNull()).select("review_id", "review_str").dropDuplicates(["review_id"])
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg_param: float = 0.001) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg_param: float = 0.001) -> Pipeline:
     """Words, hashed counts scaled to frequencies, then logistic regression.
 
     Reviews range from one word to thousands, so the counts are divided by

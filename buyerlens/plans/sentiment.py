@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import metrics as M
 from buyerlens.operators import sentiment as S
-from buyerlens.session import new_workspace
+from buyerlens.session import new_workspace, spread
 from buyerlens.sources import tables
 
 
 def train_and_score(spark: SparkSession, source_dir: str) -> tuple[DataFrame, S.SentimentFit]:
     """Train on the labels, save the model, report holdout accuracy, score every review."""
     ws = new_workspace(spark, "sentiment")
-    reviews = tables.reviews(spark, source_dir)
+    reviews = spread(tables.reviews(spark, source_dir))
     fit = S.fit_sentiment(reviews, tables.review_labels(spark, source_dir), ws.path("models", "sentiment"))
     print(
         f"Sentiment model: trained on {fit.training_size} labelled reviews; "
