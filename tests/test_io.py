@@ -155,3 +155,34 @@ def test_full_refresh_twice_gives_same_reports_and_tables(spark, small):
     for name in jobs.REPORT_NAMES:
         assert spark.table(name).count() >= 1
     assert spark.read.parquet(f"{ws.root}/clean/user_purchase").count() == tables.purchases(spark, small).count()
+
+
+def test_strict_typed_csv_load_rejects_bad_values(spark, tmp_path):
+    from buyerlens.schemas import VARCHAR_LIMITS
+
+    header = "invoice_number,stock_code,detail,quantity,invoice_date,unit_price,customer_id,country\n"
+    good = '536365,85123A,"WHITE, HEART",6,12/1/2010 8:26,1.2345,17850,United Kingdom\n'
+    opts = {"timestampNTZFormat": "M/d/yyyy H:mm"}
+    (tmp_path / "good.csv").write_text(header + good)
+    row = C.read_csv_strict(spark, str(tmp_path / "good.csv"), USER_PURCHASE, VARCHAR_LIMITS, opts).first()
+    assert row["unit_price"] == Decimal("1.235")
+    assert row["invoice_date"] == dt.datetime(2010, 12, 1, 8, 26)
+    bad_rows = [
+        good.replace("17850", "17850.0"),
+        good.replace("1.2345", "100000"),
+        good.replace("United Kingdom", "United Kingdom of Great"),
+    ]
+    for i, line in enumerate(bad_rows):
+        path = tmp_path / f"bad{i}.csv"
+        path.write_text(header + good + line)
+        with pytest.raises(Exception):
+            C.read_csv_strict(spark, str(path), USER_PURCHASE, VARCHAR_LIMITS, opts).collect()
+
+
+def test_create_table_as_replaces_and_scans_by_name(spark):
+    ws = new_workspace(spark, "test-ctas")
+    spark.createDataFrame([(1, 2), (3, 4)], "a int, b int").createOrReplaceTempView("ctas_source")
+    t = catalog.create_table_as(spark, ws.table("t"), "SELECT a, a + b AS s FROM ctas_source")
+    assert sorted(tuple(r) for r in t.collect()) == [(1, 3), (3, 7)]
+    catalog.create_table_as(spark, ws.table("t"), "SELECT a, b AS s FROM ctas_source WHERE a = 1")
+    assert [tuple(r) for r in catalog.read_table(spark, ws.table("t")).collect()] == [(1, 2)]
