@@ -207,6 +207,11 @@ class RefreshInputs:
     fmt: str = "parquet"
 
 
+def read_input(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame:
+    """Read one input dataset (Parquet, CSV, ...) with its declared schema."""
+    return _read(spark, path, fmt, name)
+
+
 def _read(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame:
     from buyerlens.schemas import INPUT_SCHEMAS
     from buyerlens.sources import csv as C
