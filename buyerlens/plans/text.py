@@ -63,6 +63,72 @@ FROM kept, range(1, len(terms) + 1) AS r(i)
 """
 
 
+# MurmurHash3 x86 32-bit (seed 42) of each term's UTF-8 bytes in DuckDB SQL,
+# in unsigned 64-bit arithmetic reduced modulo 2^32 after every step.
+_M32 = "4294967296::UBIGINT"
+
+
+def _mix_k(k: str) -> str:
+    k1 = f"(({k}) * 3432918353::UBIGINT) % {_M32}"
+    k2 = f"((({k1}) << 15) | (({k1}) >> 17)) % {_M32}"
+    return f"(({k2}) * 461845907::UBIGINT) % {_M32}"
+
+
+def _step_h(h: str, k: str) -> str:
+    x = f"xor({h}, {_mix_k(k)})"
+    r = f"((({x}) << 13) | (({x}) >> 19)) % {_M32}"
+    return f"((({r}) * 5::UBIGINT) + 3864292196::UBIGINT) % {_M32}"
+
+
+def _bucket_counts_sql(width: int = 20) -> str:
+    """CTEs ending in ``counts(rid, review_id, bucket, term_count)``, one row id per input row."""
+    return f"""
+toks AS (SELECT row_number() OVER () AS rid, review_id, {_TOKENS_DUCKDB} AS toks FROM movie_review_raw),
+kept AS (SELECT rid, review_id, list_filter(toks, lambda x: NOT list_contains([{_STOP_LIST}], lower(x))) AS terms
+         FROM toks WHERE toks IS NOT NULL),
+occ AS (SELECT rid, review_id, unnest(terms) AS term FROM kept),
+t AS (SELECT term, encode(term) AS e FROM (SELECT DISTINCT term FROM occ) d),
+b AS (SELECT term, octet_length(e) AS n,
+             list_transform(range(octet_length(e)), lambda i: ('0x' || substr(hex(e), 2 * i + 1, 2))::UBIGINT) AS bs
+      FROM t),
+k AS (SELECT term, n,
+             list_transform(range(n // 4), lambda j: bs[4 * j + 1] + (bs[4 * j + 2] << 8)
+                            + (bs[4 * j + 3] << 16) + (bs[4 * j + 4] << 24)) AS blocks,
+             coalesce(list_sum(list_transform(range(n % 4), lambda i: bs[4 * (n // 4) + i + 1] << (8 * i))), 0)::UBIGINT AS tail
+      FROM b),
+h AS (SELECT term, n, tail, list_reduce(list_prepend(42::UBIGINT, blocks), lambda h, k: {_step_h('h', 'k')}) AS h0 FROM k),
+f1 AS (SELECT term, xor(CASE WHEN n % 4 > 0 THEN xor(h0, {_mix_k('tail')}) ELSE h0 END, n::UBIGINT) AS a FROM h),
+f2 AS (SELECT term, (xor(a, a >> 16) * 2246822507::UBIGINT) % {_M32} AS a FROM f1),
+f3 AS (SELECT term, (xor(a, a >> 13) * 3266489909::UBIGINT) % {_M32} AS a FROM f2),
+buckets AS (SELECT term, CAST(((CASE WHEN xor(a, a >> 16) >= 2147483648 THEN xor(a, a >> 16)::BIGINT - 4294967296
+                                     ELSE xor(a, a >> 16)::BIGINT END) % {width} + {width}) % {width} AS INTEGER) AS bucket
+            FROM f3),
+counts AS (SELECT rid, review_id, bucket, CAST(COUNT(*) AS BIGINT) AS term_count
+           FROM occ JOIN buckets USING (term) GROUP BY rid, review_id, bucket),
+idf AS (SELECT r.bucket, CAST(coalesce(d.df, 0) AS BIGINT) AS doc_freq, CAST(m.m AS BIGINT) AS num_docs,
+               ln((m.m + 1.0) / (coalesce(d.df, 0) + 1.0)) AS idf
+        FROM (SELECT CAST(range AS INTEGER) AS bucket FROM range({width})) r
+        LEFT JOIN (SELECT bucket, COUNT(DISTINCT rid) AS df FROM counts GROUP BY bucket) d ON r.bucket = d.bucket,
+             (SELECT COUNT(*) AS m FROM movie_review_raw WHERE review_str IS NOT NULL) m)
+"""
+
+
+HASHING_TERM_COUNTS_SQL = f"""
+WITH {_bucket_counts_sql()}
+SELECT review_id, bucket, term_count FROM counts
+"""
+
+IDF_WEIGHTS_SQL = f"""
+WITH {_bucket_counts_sql()}
+SELECT bucket, doc_freq, num_docs, idf FROM idf
+"""
+
+REVIEW_TFIDF_FEATURES_SQL = f"""
+WITH {_bucket_counts_sql()}
+SELECT c.review_id, c.bucket, c.term_count * i.idf AS weight FROM counts c JOIN idf i ON c.bucket = i.bucket
+"""
+
+
 def hashing_term_counts(spark: SparkSession, source_dir: str, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
     """Per review row and hash bucket, the number of its kept terms in the bucket."""
     return TF.bucket_term_counts(_reviews(spark, source_dir), width)

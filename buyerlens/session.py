@@ -43,8 +43,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     recomputation of the scan); a large input already scans as many
     partitions and is returned unchanged, with no shuffle added.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's partitioning.
+        return df
+    if current < target:
         return df.repartition(target, F.monotonically_increasing_id())
     return df
 

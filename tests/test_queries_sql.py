@@ -38,6 +38,10 @@ CASES = [
     (B.approx_distinct_customers, B.APPROX_DISTINCT_CUSTOMERS_SQL),
     (T.review_tokens, T.TOKENIZE_REVIEWS_SQL),
     (T.review_terms, T.REMOVE_STOP_WORDS_SQL),
+    (T.hashing_term_counts, T.HASHING_TERM_COUNTS_SQL),
+    (T.idf_weights, T.IDF_WEIGHTS_SQL),
+    (T.review_tfidf_features, T.REVIEW_TFIDF_FEATURES_SQL),
+    (S.stream_idf_weights, T.IDF_WEIGHTS_SQL),
     (T.sentiment_labels, T.SENTIMENT_LABEL_SQL),
     (T.positive_flags, T.POSITIVE_FLAG_SQL),
     (T.approx_top_terms, T.APPROX_TOP_TERMS_SQL),

@@ -29,7 +29,7 @@ GOLDEN = [
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, returned as a signed 32-bit integer."""
+    """MurmurHash3 x86 32-bit written out in Python, as a signed 32-bit integer."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def mix(k: int) -> int:
