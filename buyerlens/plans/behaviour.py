@@ -360,3 +360,73 @@ def approx_spend_quantiles(
     return q.select(F.explode(F.arrays_zip(probs.alias("probability"), F.col("q").alias("amount"))).alias("z")).select(
         F.col("z.probability").alias("probability"), F.col("z.amount").cast("decimal(38,3)").alias("amount")
     )
+
+
+# ---------------------------------------------------------------------------
+# Purchase behaviour beyond the daily reports
+
+
+def customer_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: purchase lines, return lines and the share of spend given back.
+
+    A return is a line of a cancellation invoice (invoice number starting with
+    ``C``).  ``returned_amount`` is the (negative) amount of those lines and
+    ``return_share`` their share of the customer's gross positive amount.
+    """
+    p = tables.purchases(spark, source_dir).where(F.col("customer_id").isNotNull())
+    amount = F.col("quantity") * F.col("unit_price")
+    is_return = F.coalesce(F.col("invoice_number").startswith("C"), F.lit(False))
+    totals = p.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_return).alias("return_lines"),
+        F.sum(F.when(~is_return & (amount > 0), amount)).cast(M.AMOUNT_TYPE).alias("gross_amount"),
+        F.sum(F.when(is_return, amount)).cast(M.AMOUNT_TYPE).alias("returned_amount"),
+    )
+    share = F.try_divide(F.abs(F.col("returned_amount")).cast("double"), F.col("gross_amount").cast("double"))
+    return totals.withColumn("return_share", share)
+
+
+CUSTOMER_RETURN_RATE_SQL = """
+SELECT customer_id,
+       CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(count_if(coalesce(starts_with(invoice_number, 'C'), false)) AS BIGINT) AS return_lines,
+       CAST(SUM(CASE WHEN NOT coalesce(starts_with(invoice_number, 'C'), false) AND quantity * unit_price > 0
+                     THEN quantity * unit_price END) AS DECIMAL(38,3)) AS gross_amount,
+       CAST(SUM(CASE WHEN coalesce(starts_with(invoice_number, 'C'), false) THEN quantity * unit_price END)
+            AS DECIMAL(38,3)) AS returned_amount,
+       CASE WHEN SUM(CASE WHEN NOT coalesce(starts_with(invoice_number, 'C'), false) AND quantity * unit_price > 0
+                          THEN quantity * unit_price END) = 0 THEN NULL
+            ELSE abs(CAST(SUM(CASE WHEN coalesce(starts_with(invoice_number, 'C'), false) THEN quantity * unit_price END) AS DOUBLE))
+                 / CAST(SUM(CASE WHEN NOT coalesce(starts_with(invoice_number, 'C'), false) AND quantity * unit_price > 0
+                                 THEN quantity * unit_price END) AS DOUBLE) END AS return_share
+FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+
+def monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per invoice month: amount spent, purchase lines and distinct purchasing customers.
+
+    Lines without an invoice date are left out.  The distinct customer count
+    is exact: the month-customer pairs are combined map-side first, so a
+    customer with very many lines in one month costs one row per task.
+    """
+    p = tables.purchases(spark, source_dir).where(F.col("invoice_date").isNotNull())
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    per_customer = p.groupBy(month.alias("month"), F.col("customer_id")).agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("amount"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return per_customer.groupBy("month").agg(
+        F.sum("amount").cast(M.AMOUNT_TYPE).alias("amount_spent"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count("customer_id").alias("customers"),
+    )
+
+
+MONTHLY_SPEND_SQL = """
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+       CAST(SUM(quantity * unit_price) AS DECIMAL(38,3)) AS amount_spent,
+       CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers
+FROM user_purchase WHERE invoice_date IS NOT NULL GROUP BY 1
+"""
