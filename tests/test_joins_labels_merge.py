@@ -20,7 +20,7 @@ def test_fanout_join_splits_hot_keys_and_equals_plain_join(spark, odd):
     p = tables.purchases(spark, odd).select("customer_id", "invoice_number", "quantity")
     r = tables.reviews(spark, odd).select("cid", "review_id")
     hot = hot_keys(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_splits=64)
-    hot_rows = {row["k"]: row["__splits"] for row in hot.collect()}
+    hot_rows = {row["__hot_key"]: row["__splits"] for row in hot.collect()}
     assert 10007 in hot_rows and hot_rows[10007] > 1
     got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_splits=64)
     want = p.join(r, p["customer_id"] == r["cid"])
