@@ -91,8 +91,11 @@ class CustomerTotalsStore:
     """A versioned per-customer totals table with a log of merged batches."""
 
     def __init__(self, spark: SparkSession, root: str):
+        """Open the store at ``root``, creating an empty batch log on first use."""
         self.spark = spark
         self.root = root.rstrip("/")
+        # Appending no rows creates the log folder once and changes nothing after.
+        spark.createDataFrame([], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
 
     def _log_path(self) -> str:
         return f"{self.root}/batches"
@@ -101,10 +104,7 @@ class CustomerTotalsStore:
         return f"{self.root}/state/v={version:08d}"
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path())
-        except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path())
 
     def current_version(self) -> int | None:
         row = self._log().agg(F.max("version").alias("v")).first()
