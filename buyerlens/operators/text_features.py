@@ -65,27 +65,18 @@ def bucket_term_counts(
 
 def _hit_buckets(vec_col: str) -> F.Column:
     arr = vector_to_array(vec_col)
-    return F.filter(
-        F.transform(arr, lambda v, i: F.when(v > 0, i)), lambda b: b.isNotNull()
-    )
-
+    return F.filter(F.transform(arr, lambda v, i: F.when(v > 0, i)), lambda b: b.isNotNull())
 
-def idf_table(reviews: DataFrame, width: int = DEFAULT_WIDTH, text_col: str = "review_str") -> DataFrame:
-    """Fit the IDF weights: one row per bucket ``0 .. width-1``.
 
-    Columns ``bucket``, ``doc_freq``, ``num_docs`` and ``idf``.  Documents are
-    the rows with non-null text (repeats count), including rows with no terms.
-    One pass: every document contributes a marker row (bucket -1) plus one row
-    per bucket it hits, and a single grouped count gives both the document
-    count and the document frequencies.
-    """
+def bucket_hits(reviews: DataFrame, width: int = DEFAULT_WIDTH, text_col: str = "review_str") -> DataFrame:
+    """Per document (row with text): a marker row with bucket -1 and one row per bucket it hits."""
     tf = hashed_counts(with_terms(reviews.select(text_col), text_col=text_col), width)
-    counts = (
-        tf.select(F.explode(F.concat(F.array(F.lit(-1)), _hit_buckets("rawFeatures"))).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    spark = reviews.sparkSession
+    return tf.select(F.explode(F.concat(F.array(F.lit(-1)), _hit_buckets("rawFeatures"))).alias("bucket"))
+
+
+def idf_from_counts(counts: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """The ``width``-row IDF table from ``bucket, n`` counts, where bucket -1 counts documents."""
+    spark = counts.sparkSession
     buckets = spark.range(-1, width).select(F.col("id").cast("int").alias("bucket"))
     full = buckets.join(counts, "bucket", "left").select(
         "bucket", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
@@ -104,6 +95,19 @@ def idf_table(reviews: DataFrame, width: int = DEFAULT_WIDTH, text_col: str = "r
     )
 
 
+def idf_table(reviews: DataFrame, width: int = DEFAULT_WIDTH, text_col: str = "review_str") -> DataFrame:
+    """Fit the IDF weights: one row per bucket ``0 .. width-1``.
+
+    Columns ``bucket``, ``doc_freq``, ``num_docs`` and ``idf``.  Documents are
+    the rows with non-null text (repeats count), including rows with no terms.
+    One pass: every document contributes a marker row (bucket -1) plus one row
+    per bucket it hits, and a single grouped count gives both the document
+    count and the document frequencies.
+    """
+    counts = bucket_hits(reviews, width, text_col).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    return idf_from_counts(counts, width)
+
+
 def tfidf_entries(
     reviews: DataFrame,
     width: int = DEFAULT_WIDTH,

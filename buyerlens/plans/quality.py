@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.operators import validation as V
-from buyerlens.schemas import PURCHASE_COLUMNS
 from buyerlens.session import new_workspace, spread
 from buyerlens.sources import tables
 

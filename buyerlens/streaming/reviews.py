@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,13 +9,7 @@ from pyspark.sql.types import StructType
 from buyerlens.functions.text import has_text
 from buyerlens.operators import text_features as TF
 from buyerlens.schemas import MOVIE_REVIEW_RAW
-from buyerlens.streaming.common import (
-    batch_folder_sink,
-    read_latest_snapshot,
-    read_stream,
-    run_to_completion,
-    snapshot_sink,
-)
+from buyerlens.streaming.common import read_latest_snapshot, read_stream, snapshot_sink
 
 
 def review_flag_stream(
@@ -47,15 +39,6 @@ def review_flag_stream(
     return writer.start()
 
 
-def _bucket_hits(reviews: DataFrame, width: int) -> DataFrame:
-    """For each review with text: a marker row (bucket -1) and one row per bucket it hits."""
-    terms = TF.with_terms(reviews.where(F.col("review_str").isNotNull()).select("review_str"))
-    tf = HashingTF(inputCol="filtered_words", outputCol="tf", numFeatures=width).transform(terms)
-    arr = vector_to_array("tf")
-    hits = F.filter(F.transform(arr, lambda v, i: F.when(v > 0, i)), lambda b: b.isNotNull())
-    return tf.select(F.explode(F.concat(F.array(F.lit(-1)), hits)).alias("bucket"))
-
-
 def idf_weight_stream(
     spark: SparkSession,
     source: str,
@@ -72,7 +55,7 @@ def idf_weight_stream(
     :func:`read_idf_weights`.
     """
     reviews = read_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    counts = _bucket_hits(reviews, width).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    counts = TF.bucket_hits(reviews, width).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -82,30 +65,9 @@ def idf_weight_stream(
     )
 
 
-def idf_from_counts(spark: SparkSession, counts: DataFrame, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
-    """Turn ``bucket, n`` counts (bucket -1 = documents) into the 20-row IDF table."""
-    from pyspark.sql import Window
-
-    buckets = spark.range(-1, width).select(F.col("id").cast("int").alias("bucket"))
-    full = buckets.join(counts, "bucket", "left").select(
-        "bucket", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
-    )
-    num_docs = F.max(F.when(F.col("bucket") == -1, F.col("n"))).over(Window.partitionBy())
-    return (
-        full.withColumn("num_docs", num_docs)
-        .where(F.col("bucket") >= 0)
-        .select(
-            "bucket",
-            F.col("n").alias("doc_freq"),
-            "num_docs",
-            F.log((F.col("num_docs") + 1) / (F.col("n") + 1)).alias("idf"),
-        )
-    )
-
-
 def read_idf_weights(spark: SparkSession, out: str, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
     """The IDF table from the latest snapshot of :func:`idf_weight_stream`."""
-    return idf_from_counts(spark, read_latest_snapshot(spark, out), width)
+    return TF.idf_from_counts(read_latest_snapshot(spark, out), width)
 
 
 def tfidf_stream(
@@ -131,7 +93,7 @@ def tfidf_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch_counts = _bucket_hits(batch, width).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+        batch_counts = TF.bucket_hits(batch, width).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
         if batch_id > 0:
             previous = session.read.parquet(f"{state}/batch={batch_id - 1}")
             batch_counts = (
@@ -139,7 +101,7 @@ def tfidf_stream(
             )
         batch_counts.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
         counts = session.read.parquet(f"{state}/batch={batch_id}")
-        weights = idf_from_counts(session, counts, width)
+        weights = TF.idf_from_counts(counts, width)
         entries = TF.tfidf_entries(batch, width, weights=weights)
         entries.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
@@ -150,12 +112,3 @@ def tfidf_stream(
         .start()
     )
 
-
-__all__ = [
-    "review_flag_stream",
-    "idf_weight_stream",
-    "read_idf_weights",
-    "tfidf_stream",
-    "run_to_completion",
-    "batch_folder_sink",
-]
