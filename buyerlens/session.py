@@ -1,7 +1,8 @@
-"""Session helpers: the shared work folder, checkpointing and run workspaces.
+"""Session helpers: the shared work folder, run workspaces and input spreading.
 
-Jobs that write files (tables, exports, streaming checkpoints) put them under
-the shared folder that the cluster names in ``spark.checkpoint.dir``.  When the
+Jobs that write files (tables, exports, streaming checkpoints, model files)
+put them under the shared folder that the cluster names in
+``spark.checkpoint.dir``.  When the
 setting is absent, the folder falls back to a subfolder of the SQL warehouse,
 which is shared storage on a cluster as well.  Nothing is written to a
 machine-local temporary folder.
@@ -25,13 +26,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder unless already set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark) + "/lineage")
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
