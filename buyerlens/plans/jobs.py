@@ -293,6 +293,18 @@ def process_data(spark: SparkSession, source_dir: str, run_id: str = "manual") -
     )
 
 
+def stored_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the behaviour metrics from the inputs, store them as ``user_behaviour_metrics``
+    in a fresh workspace (replacing any earlier table of that name) and return the table."""
+    ws = new_workspace(spark, "metrics")
+    metrics = M.user_behaviour_metrics(
+        tables.purchases(spark, source_dir), flagged_reviews(tables.reviews(spark, source_dir))
+    )
+    name = ws.table("user_behaviour_metrics")
+    catalog.overwrite_table(metrics, name, ws.path("tables", "user_behaviour_metrics"))
+    return spark.table(name)
+
+
 def published_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load both tables, publish the metrics table and view, and read the view."""
     ws = new_workspace(spark, "publish")

@@ -59,6 +59,7 @@ CASES = [
     (J.purchase_table, J.PURCHASE_JOB_SQL),
     (J.process_data, J.PROCESS_DATA_JOB_SQL),
     (J.published_metrics, B.USER_BEHAVIOUR_METRICS_SQL),
+    (J.stored_metrics, B.USER_BEHAVIOUR_METRICS_SQL),
     (J.dated_clean_outputs, J.DATED_CLEAN_OUTPUTS_SQL),
     (J.daily_refresh, J.FULL_REFRESH_SQL),
     (IO.csv_round_trip, IO.CSV_ROUND_TRIP_SQL),
