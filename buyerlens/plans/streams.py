@@ -19,13 +19,21 @@ from buyerlens.streaming.common import read_batches, read_latest_snapshot, run_t
 
 
 def stream_review_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream review flags into ``movie_review`` and return the table."""
+    """Stream review flags into the ``movie_review`` table and return the table.
+
+    The table is a catalog table over the stream's output folder; readers see
+    only the files the stream has committed.
+    """
     ws = new_workspace(spark, "stream-flags")
     target = ws.path("tables", "movie_review")
     run_to_completion(
         SR.review_flag_stream(spark, table_path(source_dir, "movie_review_raw"), target, ws.path("checkpoints", "flags"))
     )
-    return spark.read.parquet(target)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {ws.table('movie_review')} (cid INT, positive_review BOOLEAN) "
+        f"USING parquet LOCATION '{target}'"
+    )
+    return spark.table(ws.table("movie_review"))
 
 
 def stream_idf_weights(spark: SparkSession, source_dir: str) -> DataFrame:
