@@ -25,8 +25,8 @@ from buyerlens.functions.text import has_text, placeholder_sentiment, positive_f
 from buyerlens.operators import metrics as M
 from buyerlens.operators import reports as R
 from buyerlens.operators import text_features as TF
-from buyerlens.session import Workspace, new_workspace
 from buyerlens.schemas import INPUT_SCHEMAS
+from buyerlens.session import Workspace, new_workspace
 from buyerlens.sources import catalog, tables
 from buyerlens.sources import csv as C
 
@@ -44,7 +44,7 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def review_flags(reviews: DataFrame, with_features: bool = False, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
-    """``cid`` and ``positive_review`` for every review row, in input order of rows.
+    """``cid`` and ``positive_review`` for every review row.
 
     A review is positive when it has a text feature vector, which holds
     exactly when its text is not null.  With ``with_features`` the TF-IDF
@@ -75,7 +75,10 @@ def review_job(
     """Write ``table`` (cid, positive_review) from raw reviews; returns the input row count.
 
     The input rows are counted while the table is written, so the reviews are
-    read once.  Null text does not fail the job; it gives a false flag.
+    read once.  Null text does not fail the job; it gives a false flag.  With
+    ``with_features`` the TF-IDF features are fitted and computed on the way
+    and the flag is read from them (the same flag, at the cost of two more
+    passes over the text).
     """
     counted, obs = _counted(reviews, "review_rows")
     catalog.overwrite_table(review_flags(counted, with_features), table, path)
