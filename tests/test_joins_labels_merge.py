@@ -19,14 +19,27 @@ from .conftest import bag
 def test_fanout_join_splits_hot_keys_and_equals_plain_join(spark, odd):
     p = tables.purchases(spark, odd).select("customer_id", "invoice_number", "quantity")
     r = tables.reviews(spark, odd).select("cid", "review_id")
-    hot = hot_keys(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_splits=64)
-    hot_rows = {row["__hot_key"]: row["__splits"] for row in hot.collect()}
-    assert 10007 in hot_rows and hot_rows[10007] > 1
-    got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_splits=64)
+    hot = hot_keys(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_cells=64)
+    grid = {row["__hot_key"]: (row["__grid_rows"], row["__grid_cols"]) for row in hot.collect()}
+    assert 10007 in grid and grid[10007][0] * grid[10007][1] > 1
+    got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_cells=64)
     want = p.join(r, p["customer_id"] == r["cid"])
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_fanout_join_splits_both_sides_of_a_key_hot_on_both(spark):
+    # Made-up rows: key 1 is hot on both sides, key 2 on the left only, key 3 is cold.
+    left = spark.range(0, 3000).selectExpr("CASE WHEN id < 2000 THEN 1 WHEN id < 2900 THEN 2 ELSE 3 END AS k", "id AS l")
+    right = spark.range(0, 700).selectExpr("CASE WHEN id < 600 THEN 1 WHEN id < 610 THEN 2 ELSE 3 END AS rk", "id AS r")
+    grid = {
+        row["__hot_key"]: (row["__grid_rows"], row["__grid_cols"])
+        for row in hot_keys(left, right, "k", "rk", 10_000, 10, 256).collect()
+    }
+    assert grid[1][0] > 1 and grid[1][1] > 1
+    got = fanout_join(left, right, "k", "rk", pairs_per_task=10_000, max_cells=256)
+    assert bag(got.collect()) == bag(left.join(right, left["k"] == right["rk"]).collect())
+
+
 def test_fanout_join_with_bounded_hot_table_stays_exact(spark, small):
     p = tables.purchases(spark, small).select("customer_id", "quantity")
     r = tables.reviews(spark, small).select("cid", "review_id")
