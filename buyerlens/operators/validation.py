@@ -50,9 +50,13 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejects_by_reason(lines: DataFrame) -> DataFrame:
-    """Bad lines per ``file_date`` and reason; a line with several faults counts under each."""
+    """Bad lines per ``file_date`` and reason; a line with several faults counts under each.
+
+    Exploding the reasons drops valid lines by itself (their array is
+    empty), so no filter on the computed reasons is needed.
+    """
     return (
-        quarantined_lines(lines)
+        with_reasons(lines)
         .select("file_date", F.explode("reasons").alias("reason"))
         .groupBy("file_date", "reason")
         .agg(F.count(F.lit(1)).alias("lines"))
