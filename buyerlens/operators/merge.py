@@ -113,24 +113,30 @@ class CustomerTotalsStore:
     def is_merged(self, batch_id: int) -> bool:
         return self._log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def _empty_state(self) -> DataFrame:
+        schema = batch_totals(
+            self.spark.createDataFrame([], "customer_id int, quantity int, unit_price decimal(8,3)"), None
+        ).schema
+        return self.spark.createDataFrame([], schema)
+
     def state(self) -> DataFrame:
         """The committed totals: one row per customer seen so far."""
         version = self.current_version()
         if version is None:
-            schema = batch_totals(
-                self.spark.createDataFrame([], "customer_id int, quantity int, unit_price decimal(8,3)"),
-                None,
-            ).schema
-            return self.spark.createDataFrame([], schema)
+            return self._empty_state()
         return self.spark.read.parquet(self._version_path(version))
 
     def merge(self, batch_id: int, purchases: DataFrame | None, reviews: DataFrame | None) -> bool:
         """Merge one batch; returns False when the batch was merged before."""
-        if self.is_merged(batch_id):
+        log = self._log().agg(
+            F.max("version").alias("v"), F.count_if(F.col("batch_id") == batch_id).alias("seen")
+        ).first()
+        if log["seen"] > 0:
             return False
-        current = self.current_version()
+        current = None if log["v"] is None else int(log["v"])
         new_version = 0 if current is None else current + 1
-        merged = merge_totals(self.state(), batch_totals(purchases, reviews))
+        state = self._empty_state() if current is None else self.spark.read.parquet(self._version_path(current))
+        merged = merge_totals(state, batch_totals(purchases, reviews))
         merged.write.mode("overwrite").parquet(self._version_path(new_version))
         self.spark.createDataFrame([(batch_id, new_version)], _LOG_SCHEMA).coalesce(1).write.mode(
             "append"
