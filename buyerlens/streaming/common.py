@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -29,6 +29,13 @@ def read_stream(
     return reader.load(stream_path(path))
 
 
+def with_trigger(writer: DataStreamWriter, interval: str | None = None) -> DataStreamWriter:
+    """Drain the available input and stop (``interval=None``), or run every ``interval``."""
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, re-raising its failure."""
     query.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators.metrics import AMOUNT_TYPE, apply_fanout
 from buyerlens.schemas import MOVIE_REVIEW_RAW, USER_PURCHASE
-from buyerlens.streaming.common import batch_folder_sink, read_stream
+from buyerlens.streaming.common import batch_folder_sink, read_stream, with_trigger
 
 
 def customer_metric_stream(
@@ -17,6 +17,7 @@ def customer_metric_stream(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ):
     """Maintain raw per-customer totals while purchases and reviews arrive.
 
@@ -56,13 +57,12 @@ def customer_metric_stream(
             F.sum("positive").cast("bigint").alias("num_positive_reviews"),
         )
     )
-    return (
+    writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_folder_sink(out))
-        .trigger(availableNow=True)
-        .start()
     )
+    return with_trigger(writer, interval).start()
 
 
 TOTAL_COLUMNS = ("amount_spent", "num_lines", "num_reviews", "num_positive_reviews")

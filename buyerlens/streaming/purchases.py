@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from buyerlens.operators import validation as V
 from buyerlens.schemas import PURCHASE_FILE_LINES
-from buyerlens.streaming.common import read_stream, snapshot_sink
+from buyerlens.streaming.common import read_stream, snapshot_sink, with_trigger
 
 LINE_KEY = ("file_name", "line_number")
 
@@ -37,6 +37,7 @@ def purchase_ingest_stream(
     redelivery_window: str = "14 days",
     schema: StructType = PURCHASE_FILE_LINES,
     max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ):
     """Ingest landed purchase lines into the typed table and the quarantine.
 
@@ -52,12 +53,11 @@ def purchase_ingest_stream(
         V.typed_valid_lines(batch).write.mode("overwrite").parquet(f"{typed_path}/batch={batch_id}")
         V.quarantined_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
 
-    return (
+    writer = (
         lines.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
     )
+    return with_trigger(writer, interval).start()
 
 
 def daily_amount_stream(
@@ -69,6 +69,7 @@ def daily_amount_stream(
     redelivery_window: str = "14 days",
     schema: StructType = PURCHASE_FILE_LINES,
     max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ):
     """Daily purchase amount by invoice day from the distinct, valid landed lines.
 
@@ -93,10 +94,9 @@ def daily_amount_stream(
             F.count_if(F.col("late")).alias("late_lines"),
         )
     )
-    return (
+    writer = (
         daily.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(snapshot_sink(out))
-        .trigger(availableNow=True)
-        .start()
     )
+    return with_trigger(writer, interval).start()

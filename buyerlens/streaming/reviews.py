@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from buyerlens.functions.text import has_text
 from buyerlens.operators import text_features as TF
 from buyerlens.schemas import MOVIE_REVIEW_RAW
-from buyerlens.streaming.common import read_latest_snapshot, read_stream, snapshot_sink
+from buyerlens.streaming.common import read_latest_snapshot, read_stream, snapshot_sink, with_trigger
 
 
 def review_flag_stream(
@@ -19,7 +19,7 @@ def review_flag_stream(
     checkpoint: str,
     schema: StructType = MOVIE_REVIEW_RAW,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    interval: str | None = None,
 ):
     """Append ``cid, positive_review`` for each arriving review row to ``table_path``.
 
@@ -35,8 +35,7 @@ def review_flag_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return with_trigger(writer, interval).start()
 
 
 def idf_weight_stream(
@@ -47,6 +46,7 @@ def idf_weight_stream(
     width: int = TF.DEFAULT_WIDTH,
     schema: StructType = MOVIE_REVIEW_RAW,
     max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ):
     """Keep per-bucket document frequencies (and the document count) current.
 
@@ -56,13 +56,12 @@ def idf_weight_stream(
     """
     reviews = read_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     counts = TF.bucket_hits(reviews, width).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    return (
+    writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(snapshot_sink(out))
-        .trigger(availableNow=True)
-        .start()
     )
+    return with_trigger(writer, interval).start()
 
 
 def read_idf_weights(spark: SparkSession, out: str, width: int = TF.DEFAULT_WIDTH) -> DataFrame:
@@ -79,6 +78,7 @@ def tfidf_stream(
     width: int = TF.DEFAULT_WIDTH,
     schema: StructType = MOVIE_REVIEW_RAW,
     max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ):
     """Emit TF-IDF entries for arriving reviews, with weights refitted on all reviews so far.
 
@@ -105,10 +105,9 @@ def tfidf_stream(
         entries = TF.tfidf_entries(batch, width, weights=weights)
         entries.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return (
+    writer = (
         reviews.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
     )
+    return with_trigger(writer, interval).start()
 
