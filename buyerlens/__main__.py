@@ -1,9 +1,10 @@
 """Command-line entry for ``spark-submit``: the daily jobs as programs.
 
-    spark-submit -m buyerlens process-data --reviews PATH --purchases PATH \\
-        --database analytics --run-id 2024-01-01
-    spark-submit -m buyerlens refresh --reviews PATH --purchases PATH \\
-        --root s3a://bucket/analytics --database analytics --run-date 2024-01-01
+    spark-submit --py-files buyerlens.zip buyerlens/__main__.py process-data \\
+        --reviews PATH --purchases PATH --database analytics --run-id 2024-01-01
+    spark-submit --py-files buyerlens.zip buyerlens/__main__.py refresh \\
+        --reviews PATH --purchases PATH --root s3a://bucket/analytics \\
+        --database analytics --run-date 2024-01-01
 
 Inputs are Parquet datasets unless ``--format csv`` is given.  The session is
 stopped when the job ends, whether it succeeded or failed.
