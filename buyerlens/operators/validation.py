@@ -30,13 +30,22 @@ def with_reasons(lines: DataFrame) -> DataFrame:
 
 
 def valid_from_checked(checked: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> DataFrame:
+    """The typed rows of the lines without reasons.
+
+    The rows are produced by a generator (zero or one row per line) rather
+    than by a filter: a filter on ``reasons`` would be pushed below the
+    projection that parses the fields and make every field parse twice.
+    """
     typed = typed_fields()
     cols = [F.col(f"typed_{c}").alias(c) if c in _PARSED else typed[c].alias(c) for c in PURCHASE_COLUMNS]
-    return checked.where(F.size("reasons") == 0).select(*keep, *cols)
+    row = F.struct(*[F.col(c) for c in keep], *cols)
+    return checked.select(F.inline(F.when(F.size("reasons") == 0, F.array(row))))
 
 
 def quarantine_from_checked(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("reasons") > 0).select(*RAW_COLUMNS, "reasons")
+    """The raw lines with at least one reason, with their reasons (generated, as above)."""
+    row = F.struct(*[F.col(c) for c in RAW_COLUMNS], F.col("reasons"))
+    return checked.select(F.inline(F.when(F.size("reasons") > 0, F.array(row))))
 
 
 def typed_valid_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> DataFrame:
