@@ -47,6 +47,10 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionAll, parts)
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Up to ``n`` rows of ``df``, unchanged, in no set order (like ``show(n)``)."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows of ``df``, unchanged (like ``show(n)``).
+
+    Without ``order_by`` the rows are whichever the scan yields first, which
+    reads only as much input as needed; with it, the same rows every time.
+    """
+    return df.limit(n) if not order_by else df.orderBy(*order_by).limit(n)

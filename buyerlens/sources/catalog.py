@@ -26,6 +26,15 @@ def overwrite_table(
     writer.saveAsTable(name)
 
 
+def overwrite_external(df: DataFrame, fmt: str, options: dict[str, str]) -> None:
+    """Replace a table held by an external connector (named in its ``options``).
+
+    For warehouse connectors that address tables through options rather than
+    the Spark catalog, for example ``{"table": "project.dataset.name"}``.
+    """
+    df.write.format(fmt).options(**options).mode("overwrite").save()
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table or view by its (qualified) name."""
     return spark.table(name)

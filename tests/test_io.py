@@ -186,3 +186,19 @@ def test_create_table_as_replaces_and_scans_by_name(spark):
     assert sorted(tuple(r) for r in t.collect()) == [(1, 3), (3, 7)]
     catalog.create_table_as(spark, ws.table("t"), "SELECT a, b AS s FROM ctas_source WHERE a = 1")
     assert [tuple(r) for r in catalog.read_table(spark, ws.table("t")).collect()] == [(1, 2)]
+
+
+def test_preview_and_external_style_overwrite(spark, small, tmp_path):
+    from buyerlens.operators.reports import preview
+
+    r = tables.reviews(spark, small)
+    rows = preview(r).collect()
+    assert len(rows) == 5
+    all_rows = set(tuple(x) for x in r.collect())
+    assert all(tuple(x) in all_rows for x in rows)
+    ordered = [x["review_id"] for x in preview(r, 3, ["review_id"]).collect()]
+    assert ordered == sorted(x["review_id"] for x in r.collect())[:3]
+    # A file format stands in for a connector addressed through options.
+    catalog.overwrite_external(r, "parquet", {"path": str(tmp_path / "ext")})
+    catalog.overwrite_external(r.limit(2), "parquet", {"path": str(tmp_path / "ext")})
+    assert spark.read.parquet(str(tmp_path / "ext")).count() == 2
