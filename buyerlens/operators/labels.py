@@ -35,6 +35,44 @@ def current_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def labelled_review_totals(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per reviewing customer: ``num_reviews`` and ``num_positive_reviews`` by current label.
+
+    Review rows are first reduced to one row per (customer, review id) with
+    their count, so copies of a review cost one row each per task before the
+    shuffle, and the join with the labels is on unique review ids per side.
+    """
+    per_review = (
+        reviews.where(F.col("cid").isNotNull())
+        .groupBy("cid", "review_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    cur = current_labels(labels).select("review_id", F.col("positive").alias("label"))
+    return (
+        per_review.join(cur, "review_id", "left")
+        .groupBy("cid")
+        .agg(
+            F.sum("n").alias("num_reviews"),
+            F.sum(F.when(F.col("label"), F.col("n")).otherwise(F.lit(0))).alias("num_positive_reviews"),
+        )
+    )
+
+
+def flag_vs_label_counts(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """Review rows by (placeholder flag, current label), for reviews with a decided label."""
+    per_review = reviews.groupBy("review_id", F.col("review_str").isNotNull().alias("flag")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    cur = current_labels(labels).where(F.col("positive").isNotNull()).select(
+        "review_id", F.col("positive").alias("label")
+    )
+    return (
+        per_review.join(cur, "review_id")
+        .groupBy("flag", "label")
+        .agg(F.sum("n").alias("rows"))
+    )
+
+
 def labelled_flag(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Reviews with ``positive_review`` true only when their current label is true.
 

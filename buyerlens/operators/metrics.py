@@ -71,8 +71,11 @@ def customer_totals(
     purchases: DataFrame, reviews: DataFrame, flag: Column | str = "positive_review"
 ) -> DataFrame:
     """Raw totals S, P, R and R+ for each customer present on both sides."""
-    p = purchase_totals(purchases)
-    r = review_totals(reviews, flag)
+    return join_totals(purchase_totals(purchases), review_totals(reviews, flag))
+
+
+def join_totals(p: DataFrame, r: DataFrame) -> DataFrame:
+    """Join per-customer purchase totals (S, P) with review totals (R, R+), one-to-one."""
     return p.join(r, p["customer_id"] == r["cid"], "inner").select(
         p["customer_id"],
         "amount_spent",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buyerlens.operators import labels as L
 from buyerlens.operators import metrics as M
@@ -29,8 +28,9 @@ CURRENT_REVIEW_LABELS_SQL = _CURRENT_LABELS_SQL
 
 def metrics_with_labelled_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behaviour metrics counting a review positive only when its current label is true."""
-    reviews = L.labelled_flag(tables.reviews(spark, source_dir), tables.review_labels(spark, source_dir))
-    return M.user_behaviour_metrics(tables.purchases(spark, source_dir), reviews)
+    r = L.labelled_review_totals(tables.reviews(spark, source_dir), tables.review_labels(spark, source_dir))
+    p = M.purchase_totals(tables.purchases(spark, source_dir))
+    return M.apply_fanout(M.join_totals(p, r))
 
 
 METRICS_WITH_LABELLED_FLAG_SQL = f"""
@@ -48,15 +48,7 @@ GROUP BY up.customer_id
 
 def placeholder_flag_vs_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion table of the placeholder flag against the current human labels."""
-    cur = current_review_labels(spark, source_dir).where(F.col("positive").isNotNull())
-    r = tables.reviews(spark, source_dir).select(
-        "review_id", F.col("review_str").isNotNull().alias("flag")
-    )
-    return (
-        r.join(cur.select("review_id", F.col("positive").alias("label")), "review_id")
-        .groupBy("flag", "label")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    return L.flag_vs_label_counts(tables.reviews(spark, source_dir), tables.review_labels(spark, source_dir))
 
 
 PLACEHOLDER_FLAG_VS_LABELS_SQL = f"""
