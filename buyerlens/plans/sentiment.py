@@ -39,15 +39,25 @@ def sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metrics_with_learned_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Behaviour metrics counting a review positive when the model predicts it positive."""
+    """Behaviour metrics counting a review positive when the model predicts it positive.
+
+    Review rows are reduced to one row per (customer, review id) with their
+    count before they meet the per-review predictions.
+    """
     scores, _ = train_and_score(spark, source_dir)
-    reviews = tables.reviews(spark, source_dir).join(
-        scores.select("review_id", "predicted_positive"), "review_id", "left"
+    per_review = (
+        tables.reviews(spark, source_dir)
+        .where(F.col("cid").isNotNull())
+        .groupBy("cid", "review_id", F.col("review_str").isNotNull().alias("has_text"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    flagged = reviews.select(
-        "cid",
-        (F.col("review_str").isNotNull() & F.coalesce(F.col("predicted_positive"), F.lit(False))).alias(
-            "positive_review"
-        ),
+    positive = F.col("has_text") & F.coalesce(F.col("predicted_positive"), F.lit(False))
+    r = (
+        per_review.join(scores.select("review_id", "predicted_positive"), "review_id", "left")
+        .groupBy("cid")
+        .agg(
+            F.sum("n").alias("num_reviews"),
+            F.sum(F.when(positive, F.col("n")).otherwise(F.lit(0))).alias("num_positive_reviews"),
+        )
     )
-    return M.user_behaviour_metrics(tables.purchases(spark, source_dir), flagged)
+    return M.apply_fanout(M.join_totals(M.purchase_totals(tables.purchases(spark, source_dir)), r))
