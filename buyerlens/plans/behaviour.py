@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import metrics as M
 from buyerlens.operators import reports as R
+from buyerlens.session import spread
 from buyerlens.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -225,8 +226,10 @@ def preview_reviews(spark: SparkSession, source_dir: str, n: int = 5) -> DataFra
 
 def purchase_review_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every purchase line paired with every review of the same customer."""
-    p = tables.purchases(spark, source_dir).select(
-        "customer_id", "invoice_number", "stock_code", "quantity", "unit_price"
+    p = spread(
+        tables.purchases(spark, source_dir).select(
+            "customer_id", "invoice_number", "stock_code", "quantity", "unit_price"
+        )
     )
     r = tables.reviews(spark, source_dir).select(
         "cid", "review_id", F.col("review_str").isNotNull().alias("positive_review")

@@ -26,7 +26,7 @@ from buyerlens.operators import metrics as M
 from buyerlens.operators import reports as R
 from buyerlens.operators import text_features as TF
 from buyerlens.schemas import INPUT_SCHEMAS
-from buyerlens.session import Workspace, new_workspace
+from buyerlens.session import Workspace, new_workspace, spread
 from buyerlens.sources import catalog, tables
 from buyerlens.sources import csv as C
 
@@ -88,8 +88,13 @@ def review_job(
 
 
 def purchase_job(spark: SparkSession, purchases: DataFrame, table: str, path: str | None = None) -> int:
-    """Write ``table`` with every purchase row unchanged; returns the input row count."""
-    counted, obs = _counted(purchases, "purchase_rows")
+    """Write ``table`` with every purchase row unchanged; returns the input row count.
+
+    The rows are counted while they are written (in the writing tasks, so a
+    retried stage does not count twice); a small input is spread over the
+    cores first so that the write runs in parallel.
+    """
+    counted, obs = _counted(spread(purchases), "purchase_rows")
     catalog.overwrite_table(counted, table, path)
     rows = obs.get["rows"]
     print(f"User purchases count: {rows}")
@@ -200,7 +205,7 @@ def flagged_reviews(reviews: DataFrame) -> DataFrame:
 def write_clean_outputs(reviews: DataFrame, purchases: DataFrame, root: str, run_date: str) -> None:
     """Dated copies: ``clean/movie_review/ds=<date>`` and ``clean/user_purchase/ds=<date>``."""
     catalog.write_dated(flagged_reviews(reviews), f"{root}/clean", "movie_review", run_date)
-    catalog.write_dated(purchases, f"{root}/clean", "user_purchase", run_date)
+    catalog.write_dated(spread(purchases), f"{root}/clean", "user_purchase", run_date)
 
 
 @dataclass(frozen=True)
