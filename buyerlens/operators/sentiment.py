@@ -93,6 +93,11 @@ def fit_sentiment(reviews: DataFrame, labels: DataFrame, model_path: str, **para
     return SentimentFit(model, stats["acc"], int(stats["n"]), int(n_train))
 
 
+def load_model(model_path: str) -> PipelineModel:
+    """Load a sentiment model saved by :func:`fit_sentiment`, to score later batches."""
+    return PipelineModel.load(model_path)
+
+
 def score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Add ``positive_probability`` and ``predicted_positive`` to reviews with text."""
     out = model.transform(reviews)
