@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.text import remove_stop_words, tokenize
+from buyerlens.session import checkpointed
 
 DEFAULT_WIDTH = 20
 
@@ -118,12 +119,28 @@ def tfidf_entries(
     """TF-IDF entries: one row per review row and non-zero bucket, ``weight = term_count * idf``.
 
     The weights are fitted on the same rows unless ``weights`` (an
-    :func:`idf_table` result) is given.  The weight table has ``width`` rows,
-    so it is broadcast.
+    :func:`idf_table` result) is given.  When fitting, the text is tokenized
+    and hashed once: the per-row bucket counts, with one marker row per
+    document, are checkpointed and feed both the fit (document frequencies
+    and count) and the weighting.  The weight table has ``width`` rows, so it
+    is broadcast.
     """
     if weights is None:
-        weights = idf_table(reviews, width, text_col)
-    counts = bucket_term_counts(reviews, width, text_col, keep)
+        tf = hashed_counts(with_terms(reviews.select(*keep, text_col), text_col=text_col), width)
+        entries = tf.select(
+            *keep,
+            F.posexplode(F.concat(F.array(F.lit(0.0)), vector_to_array("rawFeatures"))).alias("slot", "c"),
+        )
+        # Slot 0 is the document marker (bucket -1); slot i + 1 holds bucket i.
+        counts = checkpointed(
+            entries.where((F.col("slot") == 0) | (F.col("c") > 0)).select(
+                *keep, (F.col("slot") - 1).cast("int").alias("bucket"), F.col("c").cast("bigint").alias("term_count")
+            )
+        )
+        weights = idf_from_counts(counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), width)
+        counts = counts.where(F.col("bucket") >= 0)
+    else:
+        counts = bucket_term_counts(reviews, width, text_col, keep)
     w = F.broadcast(weights.select("bucket", "idf"))
     return counts.join(w, "bucket").select(
         *keep, "bucket", (F.col("term_count") * F.col("idf")).alias("weight")

@@ -26,6 +26,20 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive result feeds two branches of a plan: the branches
+    then read the checkpoint instead of recomputing it, and a lost executor's
+    share is read back from shared storage, not recomputed.  The folder is
+    ``spark.checkpoint.dir`` when set, else a subfolder of :func:`shared_dir`.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/lineage")
+    return df.checkpoint(eager=True)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
