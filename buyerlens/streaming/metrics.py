@@ -77,6 +77,17 @@ def latest_totals(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("customer_id", *[F.col(f"t.{c}").alias(c) for c in TOTAL_COLUMNS])
 
 
+def compact_totals(spark: SparkSession, out: str, target: str) -> DataFrame:
+    """Write each customer's latest totals from the changelog ``out`` to ``target``.
+
+    The changelog grows by one folder per micro-batch; a periodic compaction
+    gives readers a table of one row per customer.  ``target`` must be a new
+    folder (the changelog is only read).
+    """
+    latest_totals(spark, out).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_customer_metrics(spark: SparkSession, out: str) -> DataFrame:
     """The behaviour metrics from the latest totals (customers on both sides)."""
     totals = latest_totals(spark, out)

@@ -147,3 +147,6 @@ def test_customer_metrics_stream_equals_batch(spark, odd):
     run_to_completion(SM.customer_metric_stream(spark, p_land, r_land, out, ck, max_files_per_trigger=1))
     want = M.user_behaviour_metrics(purchases, M.flag_reviews(reviews))
     assert bag(SM.read_customer_metrics(spark, out).collect()) == bag(want.collect())
+    compacted = SM.compact_totals(spark, out, ws.path("compacted"))
+    assert compacted.count() == compacted.select("customer_id").distinct().count()
+    assert bag(compacted.collect()) == bag(SM.latest_totals(spark, out).collect())
