@@ -202,3 +202,15 @@ def test_preview_and_external_style_overwrite(spark, small, tmp_path):
     catalog.overwrite_external(r, "parquet", {"path": str(tmp_path / "ext")})
     catalog.overwrite_external(r.limit(2), "parquet", {"path": str(tmp_path / "ext")})
     assert spark.read.parquet(str(tmp_path / "ext")).count() == 2
+
+
+def test_jdbc_direct_load_with_declared_column_types(spark, small):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Rows without null text: Derby accepts the direct path for them.
+    p = tables.purchases(spark, small).na.drop(subset=["invoice_number", "stock_code", "detail", "country"])
+    ddl = (
+        "invoice_number VARCHAR(10), stock_code VARCHAR(20), detail VARCHAR(1000), quantity INT, "
+        "invoice_date TIMESTAMP, unit_price DECIMAL(8,3), customer_id INT, country VARCHAR(20)"
+    )
+    J.load_table(p, url, "user_purchase", ddl, DERBY, via_staging=False)
+    assert bag(J.read_table(spark, url, "user_purchase", DERBY).collect()) == bag(p.collect())
