@@ -54,7 +54,10 @@ def bucket_term_counts(
 
     Columns: ``keep`` columns, ``bucket`` and ``term_count``.  Rows with null
     text or no terms give no rows; repeated input rows give repeated output.
-    The counts of a row sum to its number of kept terms.
+    The counts of a row sum to its number of kept terms.  The vector is read
+    through its dense form, which costs ``width`` per row: cheap at the
+    default 20 buckets, worth revisiting for widths in the hundreds of
+    thousands.
     """
     tf = hashed_counts(with_terms(reviews.select(*keep, text_col), text_col=text_col), width)
     return (
