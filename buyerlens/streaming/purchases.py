@@ -13,14 +13,18 @@ from buyerlens.streaming.common import read_stream, snapshot_sink, with_trigger
 LINE_KEY = ("file_name", "line_number")
 
 
-def distinct_lines(lines: DataFrame, redelivery_window: str) -> DataFrame:
+def distinct_lines(lines: DataFrame, redelivery_window: str | None) -> DataFrame:
     """Drop re-delivered lines: keep the first delivery of each (file_name, line_number).
 
     The stream's event time is the file date.  De-duplication state for a
     line is kept until the file-date watermark has moved ``redelivery_window``
     past it, so state stays bounded while re-deliveries within the window are
-    recognised.
+    recognised.  With ``redelivery_window=None`` every key is remembered for
+    good: exact whenever re-deliveries come, at the cost of state that grows
+    with the number of lines (use the RocksDB state store for it).
     """
+    if redelivery_window is None:
+        return lines.withColumn("__file_ts", F.col("file_date").cast("timestamp")).dropDuplicates(list(LINE_KEY))
     return (
         lines.withColumn("__file_ts", F.col("file_date").cast("timestamp"))
         .withWatermark("__file_ts", redelivery_window)
@@ -34,7 +38,7 @@ def purchase_ingest_stream(
     typed_path: str,
     quarantine_path: str,
     checkpoint: str,
-    redelivery_window: str = "14 days",
+    redelivery_window: str | None = "14 days",
     schema: StructType = PURCHASE_FILE_LINES,
     max_files_per_trigger: int | None = None,
     interval: str | None = None,
@@ -66,7 +70,7 @@ def daily_amount_stream(
     out: str,
     checkpoint: str,
     allowed_lateness_days: int = 3,
-    redelivery_window: str = "14 days",
+    redelivery_window: str | None = "14 days",
     schema: StructType = PURCHASE_FILE_LINES,
     max_files_per_trigger: int | None = None,
     interval: str | None = None,

@@ -150,3 +150,16 @@ def test_customer_metrics_stream_equals_batch(spark, odd):
     compacted = SM.compact_totals(spark, out, ws.path("compacted"))
     assert compacted.count() == compacted.select("customer_id").distinct().count()
     assert bag(compacted.collect()) == bag(SM.latest_totals(spark, out).collect())
+
+
+def test_exact_redelivery_skipping_without_a_window(spark, odd):
+    ws = new_workspace(spark, "test-stream-exact")
+    lines = tables.purchase_file_lines(spark, odd)
+    typed, quarantine = ws.path("typed"), ws.path("quarantine")
+    run_to_completion(
+        SP.purchase_ingest_stream(
+            spark, tables.table_path(odd, "purchase_file_lines"), typed, quarantine, ws.path("ck"), redelivery_window=None
+        )
+    )
+    keys = lines.select("file_name", "line_number").distinct().count()
+    assert read_batches(spark, typed).count() + read_batches(spark, quarantine).count() == keys
