@@ -34,8 +34,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     share is read back from shared storage, not recomputed.  The folder is
     ``spark.checkpoint.dir`` when set, else a subfolder of :func:`shared_dir`.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+    try:
+        sc = df.sparkSession.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) use the server's setting.
+        sc = None
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(df.sparkSession) + "/lineage")
     return df.checkpoint(eager=True)
 
