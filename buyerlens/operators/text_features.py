@@ -67,15 +67,12 @@ def bucket_term_counts(
     )
 
 
-def _hit_buckets(vec_col: str) -> F.Column:
-    arr = vector_to_array(vec_col)
-    return F.filter(F.transform(arr, lambda v, i: F.when(v > 0, i)), lambda b: b.isNotNull())
-
-
 def bucket_hits(reviews: DataFrame, width: int = DEFAULT_WIDTH, text_col: str = "review_str") -> DataFrame:
     """Per document (row with text): a marker row with bucket -1 and one row per bucket it hits."""
     tf = hashed_counts(with_terms(reviews.select(text_col), text_col=text_col), width)
-    return tf.select(F.explode(F.concat(F.array(F.lit(-1)), _hit_buckets("rawFeatures"))).alias("bucket"))
+    # Slot 0 is the document marker; slot i + 1 holds bucket i's count.
+    slots = tf.select(F.posexplode(F.concat(F.array(F.lit(1.0)), vector_to_array("rawFeatures"))).alias("slot", "c"))
+    return slots.where(F.col("c") > 0).select((F.col("slot") - 1).cast("int").alias("bucket"))
 
 
 def idf_from_counts(counts: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
