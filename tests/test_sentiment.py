@@ -66,3 +66,13 @@ def test_learned_flag_metrics_keep_exact_amounts(spark, small):
         assert row["amount_spent"] == base[c]["amount_spent"]
         assert row["num_reviews"] == base[c]["num_reviews"]
         assert 0 <= row["num_positive_reviews"] <= row["num_reviews"]
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, small, tmp_path):
+    reviews, labels = tables.reviews(spark, small), tables.review_labels(spark, small)
+    fit = S.fit_sentiment(reviews, labels, str(tmp_path / "model"))
+    again = S.load_model(str(tmp_path / "model"))
+    docs = S.distinct_reviews(reviews)
+    a = {r["review_id"]: r["positive_probability"] for r in S.score(fit.model, docs).collect()}
+    b = {r["review_id"]: r["positive_probability"] for r in S.score(again, docs).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
