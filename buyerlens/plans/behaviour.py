@@ -433,3 +433,40 @@ SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month,
        CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers
 FROM user_purchase WHERE invoice_date IS NOT NULL GROUP BY 1
 """
+
+
+def country_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country: amount spent on sales, amount given back on returns, lines and customers.
+
+    Sales are lines of ordinary invoices, returns lines of cancellation
+    invoices (invoice number starting with ``C``).  ``customers`` counts the
+    distinct non-null customers with any line in the country; the
+    country-customer pairs are combined map-side first, so the count stays
+    exact without gathering a country's customers in one place.
+    """
+    p = tables.purchases(spark, source_dir)
+    amount = F.col("quantity") * F.col("unit_price")
+    is_return = F.coalesce(F.col("invoice_number").startswith("C"), F.lit(False))
+    per_customer = p.groupBy("country", "customer_id").agg(
+        F.sum(F.when(~is_return, amount)).alias("sales"),
+        F.sum(F.when(is_return, amount)).alias("returns"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return per_customer.groupBy("country").agg(
+        F.sum("sales").cast(M.AMOUNT_TYPE).alias("sales_amount"),
+        F.sum("returns").cast(M.AMOUNT_TYPE).alias("returned_amount"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count("customer_id").alias("customers"),
+    )
+
+
+COUNTRY_SPEND_SQL = """
+SELECT country,
+       CAST(SUM(CASE WHEN NOT coalesce(starts_with(invoice_number, 'C'), false) THEN quantity * unit_price END)
+            AS DECIMAL(38,3)) AS sales_amount,
+       CAST(SUM(CASE WHEN coalesce(starts_with(invoice_number, 'C'), false) THEN quantity * unit_price END)
+            AS DECIMAL(38,3)) AS returned_amount,
+       CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers
+FROM user_purchase GROUP BY country
+"""

@@ -38,6 +38,7 @@ CASES = [
     (B.approx_distinct_customers, B.APPROX_DISTINCT_CUSTOMERS_SQL),
     (B.customer_return_rate, B.CUSTOMER_RETURN_RATE_SQL),
     (B.monthly_spend, B.MONTHLY_SPEND_SQL),
+    (B.country_spend, B.COUNTRY_SPEND_SQL),
     (T.review_tokens, T.TOKENIZE_REVIEWS_SQL),
     (T.review_terms, T.REMOVE_STOP_WORDS_SQL),
     (T.hashing_term_counts, T.HASHING_TERM_COUNTS_SQL),
