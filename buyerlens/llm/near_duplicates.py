@@ -115,6 +115,29 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_around_centres(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar, of nodes near one centre that are in different components.
+
+    ``rows`` has a (the node), b (the centre), their shingle sets x and y, and component.  A node
+    differs from its centre by a set of shingles.  Two similar nodes differ little from each
+    other, so these sets have many elements in common, unless both are so small that the nodes
+    are linked to the centre and in one component.  With all sets in one order, own shingles
+    first, two sets with s elements in common share one among the first n - s + 1 of their n.
+    So changes that a text has for itself never bring it together with the others.
+    """
+    differences = F.concat(F.array_sort(F.array_except("x", "y")), F.array_sort(F.array_except("y", "x")))
+    rows = rows.select("a", "b", "component", F.size("x").alias("n"), differences.alias("d"))
+    most = (F.size("d") + F.col("n") * (100 - percent) / percent) / 2 + 1
+    rows = rows.select("a", "b", "component", "n", F.size("d").alias("d"), F.posexplode(F.slice("d", F.lit(1), F.ceil(most).cast("int"))))
+    rows = stored(rows, "differences")
+    other = rows.select("b", "col", *(F.col(c).alias(f"{c}_2") for c in ("a", "component", "n", "d", "pos")))
+    # The number of elements that similar nodes have in common at least.
+    common = F.ceil((F.col("d") + F.col("d_2") - (F.col("n") + F.col("n_2")) * (100 - percent) / (100 + percent)) / 2 - 1e-6)
+    near = (F.col("pos") <= F.col("d") - common) & (F.col("pos_2") <= F.col("d_2") - common)
+    pairs = rows.alias("r").join(other, ["b", "col"]).where((F.col("a") < F.col("a_2")) & (F.col("component") != F.col("component_2")) & near)
+    return pairs.select("a", F.col("a_2").alias("b")).distinct()
+
+
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's key, the size of its shingle set and the smallest key that links reach."""
     texts = docs.select(row_key().alias("key"), "text")
@@ -126,43 +149,38 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     classes = stored(same.agg(F.min(F.struct("key", "bands")).alias("x")).select("set_1", "set_2", F.col("x.key").alias("node"), "x.bands"), "classes")
 
     rows = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = stored(rows.join(shared.select("bucket", "leader"), "bucket"), "members")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(rows.join(shared, "bucket"), "members")
+    # The text that others were copied from shares more buckets, with more texts, than its copies do.
+    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    members = members.join(weights, "node").select("bucket", "node", "weight")
+    centres = members.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("x"))
+    members = stored(members.join(centres.select("bucket", F.col("x.node").alias("centre")), "bucket"), "members")
 
     nodes = members.select(F.col("node").alias("key")).distinct()
     sets = stored(texts.join(nodes, "key").mapInArrow(_shingle_sets(shingle_words), "key long, shingles array<long>"), "sets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) with both shingle sets, x and y."""
         left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
         right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
+        return pairs.join(left, "a").join(right, "b")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
         both = F.size(F.array_intersect("x", "y"))
         enough = (100 + percent) * both >= percent * (F.size("x") + F.size("y"))
-        return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
-
-    pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
+        return compared(pairs).where(enough).select("a", "b")
 
-    # First every member of a bucket against the bucket's smallest member.
-    tried = stored(members.where("node <> leader").select("node", F.col("leader").alias("other")).select(*pair).distinct(), "pairs")
+    # Every member of a bucket against the bucket's centre; most groups are whole after that.
+    tried = members.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    tried = stored(tried.distinct(), "pairs")
     links = stored(linked(tried), "links")
-    # Then those outside the bucket's main component against a member of it, another one in
-    # each bucket, and at last against every member of other components.
-    for every in (False, True):
-        groups = components(links)
-        placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        placed = stored(placed, "placed")
-        sizes = placed.groupBy("bucket", "component").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("bucket", "node").alias("h"), "node")).alias("any")
-        )
-        main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component", "any")).alias("main"), F.count("*").alias("parts"))
-        main = main.where("parts > 1").select("bucket", F.col("main.component").alias("main"), F.col("main.any.node").alias("other"))
-        outside = placed.join(main, "bucket").where("component <> main")
-        if every:
-            others = placed.select("bucket", F.col("node").alias("other"), F.col("component").alias("its"))
-            outside = outside.drop("other").join(others, "bucket").where("component <> its")
-        pairs = stored(outside.select("node", "other").select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = stored(links.union(linked(pairs)), "links")
-        tried = tried.union(pairs)
+    placed = components(links)
+    placed = tried.join(placed.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    split = placed.groupBy("b").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("b")
+    pairs = _pairs_around_centres(compared(placed.join(split, "b")), percent)
+    links = links.union(linked(stored(pairs, "pairs")))
 
     groups = classes.select("set_1", "set_2", "node").join(components(links), "node", "left")
     groups = groups.select("set_1", "set_2", F.coalesce("component", "node").alias("component"))
