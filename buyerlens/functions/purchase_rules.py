@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from buyerlens.schemas import VARCHAR_LIMITS
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 DATE_FORMAT = "M/d/yyyy H:mm"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 PRICE_LIMIT = 100000  # exclusive bound of |price| for DECIMAL(8,3)
@@ -69,7 +69,8 @@ def parse_timestamp(name: str) -> Column:
 def parse_price(name: str) -> Column:
     """The field rounded half up to DECIMAL(8,3), or null when invalid or too large."""
     s = field(name)
-    rounded = F.round(s.try_cast("decimal(38,18)"), 3)
+    # Half up at three decimals depends on no digit after the fourth, so the rest is cut, not rounded.
+    rounded = F.round(F.regexp_replace(s, r"(\.[0-9]{4})[0-9]+\z", "$1").try_cast("decimal(38,18)"), 3)
     ok = s.rlike(DECIMAL_PATTERN) & (F.abs(rounded) < PRICE_LIMIT)
     return F.when(ok, rounded.cast("decimal(8,3)"))
 

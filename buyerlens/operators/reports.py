@@ -25,15 +25,15 @@ def correlation(df: DataFrame, x: str, y: str, name: str = "correlation") -> Dat
     """One-row sample Pearson correlation of ``x`` and ``y`` over rows where both are set.
 
     Null, not an error or NaN, when fewer than two rows qualify or either
-    column is constant: ``try_divide`` turns the zero denominator into null.
+    column is constant.
     """
     xd = F.col(x).cast("double")
     yd = F.col(y).cast("double")
-    return df.agg(
-        F.try_divide(
-            F.regr_sxy(yd, xd), F.sqrt(F.regr_sxx(yd, xd) * F.regr_syy(yd, xd))
-        ).alias(name)
-    )
+    both = xd.isNotNull() & yd.isNotNull()
+    # Merged partial results can leave a constant column a tiny variance, so constancy is tested directly.
+    varies = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (xd, yd)]
+    value = F.try_divide(F.regr_sxy(yd, xd), F.sqrt(F.regr_sxx(yd, xd) * F.regr_syy(yd, xd)))
+    return df.agg(F.when(varies[0] & varies[1], value).alias(name))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

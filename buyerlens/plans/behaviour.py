@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import metrics as M
 from buyerlens.operators import reports as R
-from buyerlens.session import spread
 from buyerlens.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -30,14 +29,24 @@ def behaviour_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.user_behaviour_metrics(tables.purchases(spark, source_dir), flagged)
 
 
-USER_BEHAVIOUR_METRICS_SQL = """
-SELECT up.customer_id,
-       CAST(SUM(up.quantity * up.unit_price) AS DECIMAL(38,3)) AS amount_spent,
-       CAST(SUM(CASE WHEN mr.review_str IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS num_positive_reviews,
-       CAST(COUNT(mr.cid) AS BIGINT) AS num_reviews
-FROM user_purchase up
-JOIN movie_review_raw mr ON up.customer_id = mr.cid
-GROUP BY up.customer_id
+METRICS_WITHOUT_FANOUT_SQL = """
+WITH p AS (
+  SELECT customer_id, CAST(SUM(quantity * unit_price) AS DECIMAL(38,3)) AS amount_spent,
+         CAST(COUNT(*) AS BIGINT) AS num_lines
+  FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY customer_id),
+r AS (
+  SELECT cid, CAST(COUNT(review_str) AS BIGINT) AS num_positive_reviews,
+         CAST(COUNT(*) AS BIGINT) AS num_reviews
+  FROM movie_review_raw WHERE cid IS NOT NULL GROUP BY cid)
+SELECT p.customer_id, p.amount_spent, p.num_lines, r.num_positive_reviews, r.num_reviews
+FROM p JOIN r ON p.customer_id = r.cid
+"""
+
+#: Each of a customer's P lines meets each of the R reviews, so sums over lines count R times and reviews P times.
+USER_BEHAVIOUR_METRICS_SQL = f"""
+SELECT customer_id, CAST(amount_spent * num_reviews AS DECIMAL(38,3)) AS amount_spent,
+       num_lines * num_positive_reviews AS num_positive_reviews, num_lines * num_reviews AS num_reviews
+FROM ({METRICS_WITHOUT_FANOUT_SQL}) t
 """
 
 
@@ -88,20 +97,6 @@ def raw_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.metrics_without_fanout(tables.purchases(spark, source_dir), flagged)
 
 
-METRICS_WITHOUT_FANOUT_SQL = """
-WITH p AS (
-  SELECT customer_id, CAST(SUM(quantity * unit_price) AS DECIMAL(38,3)) AS amount_spent,
-         CAST(COUNT(*) AS BIGINT) AS num_lines
-  FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY customer_id),
-r AS (
-  SELECT cid, CAST(COUNT(review_str) AS BIGINT) AS num_positive_reviews,
-         CAST(COUNT(*) AS BIGINT) AS num_reviews
-  FROM movie_review_raw WHERE cid IS NOT NULL GROUP BY cid)
-SELECT p.customer_id, p.amount_spent, p.num_lines, r.num_positive_reviews, r.num_reviews
-FROM p JOIN r ON p.customer_id = r.cid
-"""
-
-
 def correlation_without_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of raw spend S and raw review count R across shared customers."""
     return R.correlation(raw_customer_totals(spark, source_dir), "amount_spent", "num_reviews")
@@ -226,10 +221,8 @@ def preview_reviews(spark: SparkSession, source_dir: str, n: int = 5) -> DataFra
 
 def purchase_review_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every purchase line paired with every review of the same customer."""
-    p = spread(
-        tables.purchases(spark, source_dir).select(
-            "customer_id", "invoice_number", "stock_code", "quantity", "unit_price"
-        )
+    p = tables.purchases(spark, source_dir).select(
+        "customer_id", "invoice_number", "stock_code", "quantity", "unit_price"
     )
     r = tables.reviews(spark, source_dir).select(
         "cid", "review_id", F.col("review_str").isNotNull().alias("positive_review")

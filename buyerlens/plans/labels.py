@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import labels as L
 from buyerlens.operators import metrics as M
+from buyerlens.plans.behaviour import METRICS_WITHOUT_FANOUT_SQL
 from buyerlens.sources import tables
 
 
@@ -37,12 +38,10 @@ METRICS_WITH_LABELLED_FLAG_SQL = f"""
 WITH cl AS ({_CURRENT_LABELS_SQL}),
 mr AS (SELECT r.cid, coalesce(cl.positive, false) AS positive_review
        FROM movie_review_raw r LEFT JOIN cl ON r.review_id = cl.review_id)
-SELECT up.customer_id,
-       CAST(SUM(up.quantity * up.unit_price) AS DECIMAL(38,3)) AS amount_spent,
-       CAST(SUM(CASE WHEN mr.positive_review THEN 1 ELSE 0 END) AS BIGINT) AS num_positive_reviews,
-       CAST(COUNT(mr.cid) AS BIGINT) AS num_reviews
-FROM user_purchase up JOIN mr ON up.customer_id = mr.cid
-GROUP BY up.customer_id
+SELECT t.customer_id, t.amount_spent * t.num_reviews AS amount_spent,
+       t.num_lines * r.positive AS num_positive_reviews, t.num_lines * t.num_reviews AS num_reviews
+FROM ({METRICS_WITHOUT_FANOUT_SQL}) t
+JOIN (SELECT cid, count_if(positive_review) AS positive FROM mr GROUP BY cid) r ON t.customer_id = r.cid
 """
 
 

@@ -8,28 +8,20 @@ from pyspark.sql.types import StructType
 
 from buyerlens.operators import validation as V
 from buyerlens.schemas import PURCHASE_FILE_LINES
+from buyerlens.session import checkpointed
 from buyerlens.streaming.common import read_stream, snapshot_sink, with_trigger
 
 LINE_KEY = ("file_name", "line_number")
 
 
-def distinct_lines(lines: DataFrame, redelivery_window: str | None) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop re-delivered lines: keep the first delivery of each (file_name, line_number).
 
-    The stream's event time is the file date.  De-duplication state for a
-    line is kept until the file-date watermark has moved ``redelivery_window``
-    past it, so state stays bounded while re-deliveries within the window are
-    recognised.  With ``redelivery_window=None`` every key is remembered for
-    good: exact whenever re-deliveries come, at the cost of state that grows
-    with the number of lines (use the RocksDB state store for it).
+    Every key is remembered for good, so a line is known again however late it returns and an
+    old first delivery is kept.  The state grows with the number of lines; keep it in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``) for large inputs.
     """
-    if redelivery_window is None:
-        return lines.withColumn("__file_ts", F.col("file_date").cast("timestamp")).dropDuplicates(list(LINE_KEY))
-    return (
-        lines.withColumn("__file_ts", F.col("file_date").cast("timestamp"))
-        .withWatermark("__file_ts", redelivery_window)
-        .dropDuplicatesWithinWatermark(list(LINE_KEY))
-    )
+    return lines.dropDuplicates(list(LINE_KEY))
 
 
 def purchase_ingest_stream(
@@ -38,7 +30,6 @@ def purchase_ingest_stream(
     typed_path: str,
     quarantine_path: str,
     checkpoint: str,
-    redelivery_window: str | None = "14 days",
     schema: StructType = PURCHASE_FILE_LINES,
     max_files_per_trigger: int | None = None,
     interval: str | None = None,
@@ -50,10 +41,11 @@ def purchase_ingest_stream(
     the batch id, so a batch replayed after a failure replaces its own output
     and nothing is lost or doubled across restarts.
     """
-    lines = distinct_lines(read_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger), redelivery_window)
+    lines = distinct_lines(read_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.drop("__file_ts")
+        # Where deliveries of a line differ, a second run of the batch may keep another one.
+        batch = checkpointed(batch)
         V.typed_valid_lines(batch).write.mode("overwrite").parquet(f"{typed_path}/batch={batch_id}")
         V.quarantined_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
 
@@ -70,7 +62,6 @@ def daily_amount_stream(
     out: str,
     checkpoint: str,
     allowed_lateness_days: int = 3,
-    redelivery_window: str | None = "14 days",
     schema: StructType = PURCHASE_FILE_LINES,
     max_files_per_trigger: int | None = None,
     interval: str | None = None,
@@ -83,7 +74,7 @@ def daily_amount_stream(
     silently.  The per-day state is small (one row per day); every batch
     writes the full table as a snapshot.
     """
-    lines = distinct_lines(read_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger), redelivery_window)
+    lines = distinct_lines(read_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger))
     typed = V.typed_valid_lines(lines, keep=("file_name", "line_number", "file_date"))
     day = F.to_date("invoice_date")
     late = F.datediff(F.col("file_date"), day) > allowed_lateness_days

@@ -119,7 +119,6 @@ def test_view_follows_table_columns(spark):
     catalog.overwrite_table(spark.createDataFrame([(1, 2)], "a int, b int"), table)
     catalog.create_or_replace_view(spark, view, table)
     catalog.overwrite_table(spark.createDataFrame([(1, 2, 3)], "a int, b int, c int"), table)
-    catalog.create_or_replace_view(spark, view, table)
     assert spark.table(view).columns == ["a", "b", "c"]
 
 
@@ -214,3 +213,13 @@ def test_jdbc_direct_load_with_declared_column_types(spark, small):
     )
     J.load_table(p, url, "user_purchase", ddl, DERBY, via_staging=False)
     assert bag(J.read_table(spark, url, "user_purchase", DERBY).collect()) == bag(p.collect())
+
+
+def test_csv_keeps_backslashes_empty_text_and_nulls(spark):
+    ws = new_workspace(spark, "test-csv-text")
+    # Made-up texts that look like the file's null marker.
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(["\\N", "\\\\N", "", None, "a\\N", "\\"])], "i int, t string")
+    C.write_csv(df, ws.path("t"))
+    assert bag(C.read_csv(spark, ws.path("t"), df.schema).collect()) == bag(df.collect())
+    C.write_csv(df, ws.path("u"), {"nullValue": "", "emptyValue": '""'})
+    assert bag(C.read_csv_inferred(spark, ws.path("u"), {"nullValue": ""}).collect()) == bag(df.collect())

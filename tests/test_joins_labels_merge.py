@@ -19,10 +19,10 @@ from .conftest import bag
 def test_fanout_join_splits_hot_keys_and_equals_plain_join(spark, odd):
     p = tables.purchases(spark, odd).select("customer_id", "invoice_number", "quantity")
     r = tables.reviews(spark, odd).select("cid", "review_id")
-    hot = hot_keys(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_cells=64)
+    hot = hot_keys(p, r, "customer_id", "cid", pairs_per_task=5_000)
     grid = {row["__hot_key"]: (row["__grid_rows"], row["__grid_cols"]) for row in hot.collect()}
     assert 10007 in grid and grid[10007][0] * grid[10007][1] > 1
-    got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=5_000, max_hot_keys=100, max_cells=64)
+    got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=5_000)
     want = p.join(r, p["customer_id"] == r["cid"])
     assert bag(got.collect()) == bag(want.collect())
 
@@ -33,18 +33,18 @@ def test_fanout_join_splits_both_sides_of_a_key_hot_on_both(spark):
     right = spark.range(0, 700).selectExpr("CASE WHEN id < 600 THEN 1 WHEN id < 610 THEN 2 ELSE 3 END AS rk", "id AS r")
     grid = {
         row["__hot_key"]: (row["__grid_rows"], row["__grid_cols"])
-        for row in hot_keys(left, right, "k", "rk", 10_000, 10, 256).collect()
+        for row in hot_keys(left, right, "k", "rk", 10_000).collect()
     }
     assert grid[1][0] > 1 and grid[1][1] > 1
-    got = fanout_join(left, right, "k", "rk", pairs_per_task=10_000, max_cells=256)
+    got = fanout_join(left, right, "k", "rk", pairs_per_task=10_000)
     assert bag(got.collect()) == bag(left.join(right, left["k"] == right["rk"]).collect())
 
 
-def test_fanout_join_with_bounded_hot_table_stays_exact(spark, small):
+def test_fanout_join_splits_every_hot_key(spark, small):
     p = tables.purchases(spark, small).select("customer_id", "quantity")
     r = tables.reviews(spark, small).select("cid", "review_id")
-    # Only one hot key may be split; the others join unsplit.
-    got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=10, max_hot_keys=1)
+    assert hot_keys(p, r, "customer_id", "cid", 10).count() > 1
+    got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=10)
     assert bag(got.collect()) == bag(p.join(r, p["customer_id"] == r["cid"]).collect())
 
 

@@ -155,3 +155,10 @@ def test_scan_prunes_columns_and_pushes_not_null(spark, medium):
     plan = amount_spent_by_customer(spark, medium)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<quantity:int,unit_price:decimal(8,3),customer_id:int>" in plan
     assert "IsNotNull(customer_id)" in plan
+
+
+def test_correlation_of_a_constant_column_is_null(spark):
+    # Sums of 0.1 round differently in each partition.
+    df = spark.range(98).repartition(2).selectExpr("0.1D AS x", "CAST(id AS DOUBLE) AS y")
+    assert R.correlation(df, "x", "y").first()[0] is None
+    assert R.correlation(df, "y", "x").first()[0] is None

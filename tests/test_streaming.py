@@ -152,14 +152,17 @@ def test_customer_metrics_stream_equals_batch(spark, odd):
     assert bag(compacted.collect()) == bag(SM.latest_totals(spark, out).collect())
 
 
-def test_exact_redelivery_skipping_without_a_window(spark, odd):
-    ws = new_workspace(spark, "test-stream-exact")
-    lines = tables.purchase_file_lines(spark, odd)
+def test_late_redeliveries_are_skipped_and_old_first_deliveries_kept(spark, odd):
+    ws = new_workspace(spark, "test-stream-late")
+    line = tables.purchase_file_lines(spark, odd).where("quantity = '1'").limit(1)
+    line = spark.createDataFrame(line.collect(), line.schema)
+    batches = [
+        line.union(line.withColumn("detail", F.lit("another delivery"))),
+        line.withColumn("file_date", F.date_add("file_date", 32)),
+        line.withColumns({"file_name": F.lit("late.csv"), "file_date": F.date_add("file_date", -60)}),
+    ]
     typed, quarantine = ws.path("typed"), ws.path("quarantine")
-    run_to_completion(
-        SP.purchase_ingest_stream(
-            spark, tables.table_path(odd, "purchase_file_lines"), typed, quarantine, ws.path("ck"), redelivery_window=None
-        )
-    )
-    keys = lines.select("file_name", "line_number").distinct().count()
-    assert read_batches(spark, typed).count() + read_batches(spark, quarantine).count() == keys
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(ws.path("landing"))
+        run_to_completion(SP.purchase_ingest_stream(spark, ws.path("landing"), typed, quarantine, ws.path("ck")))
+    assert read_batches(spark, typed).count() == 2

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from buyerlens.functions import purchase_rules as rules
 from buyerlens.functions.purchase_rules import failure_reasons
 from buyerlens.operators import validation as V
 from buyerlens.plans import quality as Q
@@ -117,3 +118,10 @@ def test_duplicates_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(None, "a"), (None, "a"), ("x", None), ("x", None), ("x", None), ("y", "b")], "k string, v string")
     got = {(r["k"], r["v"]): r["copies"] for r in V.duplicate_rows(df).collect()}
     assert got == {(None, "a"): 2, ("x", None): 3}
+
+
+def test_numbers_and_dates_end_with_their_last_digit_and_prices_round_once(spark):
+    # Made-up fields with a line break at the end, and a price just under a half.
+    df = spark.createDataFrame([("1\n", "1.5\n", "1/5/2023 9:07\n"), ("1", "1.2344999999999999999", "1/5/2023 9:07")], "q string, p string, d string")
+    got = df.select(rules.parse_int("q"), rules.parse_price("p").cast("string"), rules.parse_timestamp("d").isNull()).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "1.234", False), (None, None, True)]
