@@ -225,10 +225,7 @@ def text_scores(docs: DataFrame, training: DataFrame, order: int = ORDER, most_r
     kinds, total = kinds + bool(texts), total + texts  # the end of a text is a token as well
 
     # Runs rarer than the trie can hold still count in shorter contexts.
-    sizes = runs.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    held = np.cumsum([x["count"] for x in sizes])
-    fits = int(np.searchsorted(held, most_runs, "right"))
-    least = 1 if fits == len(sizes) else sizes[max(fits - 1, 0)]["n"]
+    least = _least_count(runs, most_runs)
     tables = []
     for k in range(order, -1, -1):
         own = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")
@@ -236,7 +233,7 @@ def text_scores(docs: DataFrame, training: DataFrame, order: int = ORDER, most_r
         tables.append((table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()))
     trie = ContextTrie(tables)
 
-    frequent = vocabulary.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    frequent = vocabulary.where(F.col("n") >= _least_count(vocabulary, FREQUENT_WORDS)).toArrow()
     frequent = (Lookup(frequent["key"].to_numpy().view(np.uint64)), frequent["n"].to_numpy())
     send = spark.sparkContext.broadcast
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -258,6 +255,18 @@ def text_scores(docs: DataFrame, training: DataFrame, order: int = ORDER, most_r
     )
 
 
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The smallest n for which at most ``most`` keys have a count of n or more."""
+    sizes = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    held, least = 0, 10_001
+    for row in sizes:
+        held += row["count"]
+        if held > most:
+            return least
+        least = row["n"]
+    return 1
+
+
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents by a model of six sevenths of them."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
