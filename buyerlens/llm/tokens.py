@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 
 #: Words that a worker remembers at most; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 _BEFORE_SPACES = re.compile(r"(?<=\S)(?= )")
 
