@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.labels import current_labels
+from buyerlens.session import stored
 
 # Words are runs of letters, digits and apostrophes; everything else separates.
 WORD_SPLIT = "[^\\\\p{L}\\\\p{N}\\\\x27]+"
@@ -31,8 +32,10 @@ def training_examples(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     labels of reviews that do not exist or have no text are ignored.
     """
     cur = current_labels(labels).where(F.col("positive").isNotNull())
-    texts = distinct_reviews(reviews)
-    return texts.join(cur.select("review_id", F.col("positive").cast("double").alias("label")), "review_id")
+    cur = cur.select("review_id", F.col("positive").cast("double").alias("label"))
+    # The join leaves only labelled texts to be compared for repeats.
+    texts = reviews.where(F.col("review_str").isNotNull()).select("review_id", "review_str")
+    return texts.join(cur, "review_id").dropDuplicates(["review_id"])
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
@@ -79,9 +82,12 @@ def fit_sentiment(reviews: DataFrame, labels: DataFrame, model_path: str, **para
     Scoring uses the saved model as loaded back: the in-memory model keeps its
     training summary, which holds the session and cannot be shipped to tasks.
     """
-    examples = training_examples(reviews, labels)
+    examples = stored(training_examples(reviews, labels), "labelled-reviews")
     train = examples.where(~is_holdout())
     holdout = examples.where(is_holdout())
+    n_train = train.count()
+    if not n_train:
+        raise ValueError("The sentiment model needs labelled reviews with text outside the holdout; there are none.")
     sentiment_pipeline(**params).fit(train).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     scored = score(model, holdout)
@@ -89,8 +95,7 @@ def fit_sentiment(reviews: DataFrame, labels: DataFrame, model_path: str, **para
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted_positive") == (F.col("label") == 1.0)).cast("double")).alias("acc"),
     ).first()
-    n_train = train.count()
-    return SentimentFit(model, stats["acc"], int(stats["n"]), int(n_train))
+    return SentimentFit(model, stats["acc"], int(stats["n"]), n_train)
 
 
 def load_model(model_path: str) -> PipelineModel:

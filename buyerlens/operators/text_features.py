@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.text import remove_stop_words, tokenize
-from buyerlens.session import checkpointed
+from buyerlens.session import stored
 
 DEFAULT_WIDTH = 20
 
@@ -120,25 +120,21 @@ def tfidf_entries(
 
     The weights are fitted on the same rows unless ``weights`` (an
     :func:`idf_table` result) is given.  When fitting, the text is tokenized
-    and hashed once: the per-row bucket counts, with one marker row per
-    document, are checkpointed and feed both the fit (document frequencies
-    and count) and the weighting.  The weight table has ``width`` rows, so it
-    is broadcast.
+    and hashed once: the bucket counts, one row per review, are stored and
+    feed both the fit and the weighting.  The weight table has ``width``
+    rows, so it is broadcast.
     """
     if weights is None:
         tf = hashed_counts(with_terms(reviews.select(*keep, text_col), text_col=text_col), width)
-        entries = tf.select(
-            *keep,
-            F.posexplode(F.concat(F.array(F.lit(0.0)), vector_to_array("rawFeatures"))).alias("slot", "c"),
+        hits = F.transform(
+            vector_to_array("rawFeatures"),
+            lambda c, i: F.struct(i.cast("int").alias("bucket"), c.cast("bigint").alias("term_count")),
         )
-        # Slot 0 is the document marker (bucket -1); slot i + 1 holds bucket i.
-        counts = checkpointed(
-            entries.where((F.col("slot") == 0) | (F.col("c") > 0)).select(
-                *keep, (F.col("slot") - 1).cast("int").alias("bucket"), F.col("c").cast("bigint").alias("term_count")
-            )
-        )
-        weights = idf_from_counts(counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), width)
-        counts = counts.where(F.col("bucket") >= 0)
+        rows = stored(tf.select(*keep, F.filter(hits, lambda x: x["term_count"] > 0).alias("hits")), "term-counts")
+        # Bucket -1 counts the documents.
+        found = rows.select(F.explode(F.concat(F.array(F.lit(-1)), F.col("hits.bucket"))).alias("bucket"))
+        weights = idf_from_counts(found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), width)
+        counts = rows.select(*keep, F.inline("hits"))
     else:
         counts = bucket_term_counts(reviews, width, text_col, keep)
     w = F.broadcast(weights.select("bucket", "idf"))

@@ -248,42 +248,30 @@ FROM user_purchase up JOIN movie_review_raw mr ON up.customer_id = mr.cid
 def join_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchase lines and reviews that drop out of the metrics join, by side and cause.
 
-    Each side is first reduced to one row per key (with its row count), so the
-    anti-join that finds unmatched keys works on keys, not on rows.
+    One grouped pass counts the rows of both sides per customer; a customer
+    with rows on one side only has no match there.
     """
-    p = (
-        tables.purchases(spark, source_dir)
-        .groupBy(F.col("customer_id").alias("k"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    p = tables.purchases(spark, source_dir).select(F.col("customer_id").alias("k"), F.lit(True).alias("is_purchase"))
+    r = tables.reviews(spark, source_dir).select(F.col("cid").alias("k"), F.lit(False).alias("is_purchase"))
+    per_key = p.unionAll(r).groupBy("k").agg(
+        F.count_if("is_purchase").alias("purchase"), F.count_if(~F.col("is_purchase")).alias("review")
     )
-    r = (
-        tables.reviews(spark, source_dir)
-        .groupBy(F.col("cid").alias("k"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    def side(name: str, mine: DataFrame, other: DataFrame) -> DataFrame:
-        null_key = mine.where(F.col("k").isNull()).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.lit(0).cast("bigint").alias("customers"),
-        )
-        unmatched = (
-            mine.where(F.col("k").isNotNull())
-            .join(other.where(F.col("k").isNotNull()).select("k"), "k", "left_anti")
-            .agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                F.count(F.lit(1)).cast("bigint").alias("customers"),
+    sums, rows = [], []
+    for side, other in (("purchase", "review"), ("review", "purchase")):
+        without_match = F.col("k").isNotNull() & (F.col(other) == 0)
+        sums += [
+            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col(side))), F.lit(0)).alias(f"{side}_null"),
+            F.coalesce(F.sum(F.when(without_match, F.col(side))), F.lit(0)).alias(f"{side}_rows"),
+            F.count_if(without_match).alias(f"{side}_customers"),
+        ]
+        for cause, n, customers in (
+            ("null_key", F.col(f"{side}_null"), F.lit(0).cast("bigint")),
+            ("no_match", F.col(f"{side}_rows"), F.col(f"{side}_customers")),
+        ):
+            rows.append(
+                F.struct(F.lit(side).alias("side"), F.lit(cause).alias("cause"), n.alias("rows"), customers.alias("customers"))
             )
-        )
-        return null_key.select(
-            F.lit(name).alias("side"), F.lit("null_key").alias("cause"), "rows", "customers"
-        ).unionAll(
-            unmatched.select(
-                F.lit(name).alias("side"), F.lit("no_match").alias("cause"), "rows", "customers"
-            )
-        )
-
-    return side("purchase", p, r).unionAll(side("review", r, p))
+    return per_key.agg(*sums).select(F.inline(F.array(*rows)))
 
 
 JOIN_DROPOUTS_SQL = """

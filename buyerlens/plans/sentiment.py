@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import metrics as M
 from buyerlens.operators import sentiment as S
+from buyerlens.operators.labels import current_labels
 from buyerlens.session import new_workspace, spread
 from buyerlens.sources import tables
 
@@ -61,3 +62,17 @@ def metrics_with_learned_flag(spark: SparkSession, source_dir: str) -> DataFrame
         )
     )
     return M.apply_fanout(M.join_totals(M.purchase_totals(tables.purchases(spark, source_dir)), r))
+
+
+def sentiment_model_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the saved model on held-out reviews, per month of their current label.
+
+    The model is trained once, without the held-out reviews, and scores all months alike.
+    """
+    scores, _ = train_and_score(spark, source_dir)
+    labels = current_labels(tables.review_labels(spark, source_dir)).where("positive is not null").where(S.is_holdout())
+    months = scores.join(labels, "review_id").groupBy(F.trunc(F.to_date("labeled_at"), "month").alias("month"))
+    counts = months.agg(
+        F.count("*").alias("reviews"), F.count_if(F.col("predicted_positive") == F.col("positive")).alias("correct")
+    )
+    return counts.withColumn("accuracy", F.col("correct") / F.col("reviews"))

@@ -29,7 +29,7 @@ def review_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # DuckDB: lower-case, drop trailing separators, split at each separator.
-_TOKENS_DUCKDB = r"""
+TOKENS_SQL = r"""
 CASE WHEN review_str IS NULL THEN NULL
      WHEN lower(review_str) = '' THEN ['']
      WHEN regexp_replace(lower(review_str), '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
@@ -39,7 +39,7 @@ END
 
 TOKENIZE_REVIEWS_SQL = f"""
 SELECT review_id, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS token
-FROM (SELECT review_id, {_TOKENS_DUCKDB} AS toks FROM movie_review_raw) t,
+FROM (SELECT review_id, {TOKENS_SQL} AS toks FROM movie_review_raw) t,
      range(1, len(toks) + 1) AS r(i)
 """
 
@@ -56,7 +56,7 @@ def review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 _STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
 
 REMOVE_STOP_WORDS_SQL = f"""
-WITH toks AS (SELECT review_id, {_TOKENS_DUCKDB} AS toks FROM movie_review_raw),
+WITH toks AS (SELECT review_id, {TOKENS_SQL} AS toks FROM movie_review_raw),
 kept AS (SELECT review_id, list_filter(toks, lambda x: NOT list_contains([{_STOP_LIST}], lower(x))) AS terms FROM toks)
 SELECT review_id, CAST(i - 1 AS INTEGER) AS pos, terms[i] AS token
 FROM kept, range(1, len(terms) + 1) AS r(i)
@@ -83,7 +83,7 @@ def _step_h(h: str, k: str) -> str:
 def _bucket_counts_sql(width: int = 20) -> str:
     """CTEs ending in ``counts(rid, review_id, bucket, term_count)``, one row id per input row."""
     return f"""
-toks AS (SELECT row_number() OVER () AS rid, review_id, {_TOKENS_DUCKDB} AS toks FROM movie_review_raw),
+toks AS (SELECT row_number() OVER () AS rid, review_id, {TOKENS_SQL} AS toks FROM movie_review_raw),
 kept AS (SELECT rid, review_id, list_filter(toks, lambda x: NOT list_contains([{_STOP_LIST}], lower(x))) AS terms
          FROM toks WHERE toks IS NOT NULL),
 occ AS (SELECT rid, review_id, unnest(terms) AS term FROM kept),
@@ -146,7 +146,7 @@ def review_tfidf_features(spark: SparkSession, source_dir: str, width: int = TF.
 
 def sentiment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """'positive' for reviews with a feature vector (text not null), else 'neutral'."""
-    r = _reviews(spark, source_dir)
+    r = tables.reviews(spark, source_dir)
     return r.select("review_id", "cid", placeholder_sentiment("review_str").alias("sentiment"))
 
 
@@ -158,7 +158,7 @@ FROM movie_review_raw
 
 def positive_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The never-null ``positive_review`` flag derived from the sentiment label."""
-    r = _reviews(spark, source_dir)
+    r = tables.reviews(spark, source_dir)
     return r.select(
         "review_id", "cid", positive_flag(placeholder_sentiment("review_str")).alias("positive_review")
     )
@@ -188,7 +188,7 @@ def approx_top_terms(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
 
 
 APPROX_TOP_TERMS_SQL = f"""
-WITH toks AS (SELECT {_TOKENS_DUCKDB} AS toks FROM movie_review_raw),
+WITH toks AS (SELECT {TOKENS_SQL} AS toks FROM movie_review_raw),
 kept AS (SELECT unnest(list_filter(toks, lambda x: NOT list_contains([{_STOP_LIST}], lower(x)))) AS term FROM toks)
 SELECT term, CAST(COUNT(*) AS BIGINT) AS occurrences FROM kept WHERE term <> ''
 GROUP BY term ORDER BY occurrences DESC, term LIMIT 20

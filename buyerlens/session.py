@@ -44,26 +44,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A small input stored as one file scans as one partition, so text parsing
-    or validation on it would run on one core.  When the scan yields fewer
-    partitions than the session's default parallelism (or ``min_partitions``),
-    the rows are spread evenly by their position in the scan (unique, so no
-    value or group of copies can pile up in one partition, and the same on a
-    recomputation of the scan); a large input already scans as many
-    partitions and is returned unchanged, with no shuffle added.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return the written table.
+
+    Like :func:`checkpointed`, but columnar, so later steps read only the
+    columns that they need.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's partitioning.
-        return df
-    if current < target:
-        return df.repartition(target, F.monotonically_increasing_id())
-    return df
+    path = f"{shared_dir(df.sparkSession)}/buyerlens/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Session setting: the number of partitions that inputs of CPU-heavy per-row work are dealt to.
+INPUT_PARTITIONS = "spark.buyerlens.inputPartitions"
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows of ``df`` evenly to ``partitions`` partitions.
+
+    Text parsing on an input that is stored as one file would run on one core.
+    Without an argument the session setting :data:`INPUT_PARTITIONS` counts,
+    and without that the rows stay where the scan put them.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get(INPUT_PARTITIONS, "0"))
+    # The position in the scan is unique and the same when the scan is repeated.
+    return df.repartition(partitions, F.monotonically_increasing_id()) if partitions else df
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from buyerlens.plans import labels as L
 from buyerlens.plans import quality as Q
 from buyerlens.plans import streams as S
 from buyerlens.plans import text as T
+from buyerlens.plans import trends as D
 
 from .conftest import bag, data_dir, duck
 
@@ -39,6 +40,10 @@ CASES = [
     (B.customer_return_rate, B.CUSTOMER_RETURN_RATE_SQL),
     (B.monthly_spend, B.MONTHLY_SPEND_SQL),
     (B.country_spend, B.COUNTRY_SPEND_SQL),
+    (D.customer_retention, D.CUSTOMER_RETENTION_SQL),
+    (D.products_bought_together, D.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (D.review_length_profile, D.REVIEW_LENGTH_PROFILE_SQL),
+    (D.label_agreement, D.LABEL_AGREEMENT_SQL),
     (T.review_tokens, T.TOKENIZE_REVIEWS_SQL),
     (T.review_terms, T.REMOVE_STOP_WORDS_SQL),
     (T.hashing_term_counts, T.HASHING_TERM_COUNTS_SQL),

@@ -76,3 +76,17 @@ def test_saved_model_scores_like_the_fitted_one(spark, small, tmp_path):
     a = {r["review_id"]: r["positive_probability"] for r in S.score(fit.model, docs).collect()}
     b = {r["review_id"]: r["positive_probability"] for r in S.score(again, docs).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_training_without_labels_says_so(spark, small, tmp_path):
+    labels = tables.review_labels(spark, small)
+    with pytest.raises(ValueError, match="labelled reviews"):
+        S.fit_sentiment(tables.reviews(spark, small), labels.where("false"), str(tmp_path / "model"))
+
+
+def test_monthly_accuracy_covers_the_whole_holdout(spark, medium):
+    months = P.sentiment_model_drift(spark, medium).collect()
+    examples = S.training_examples(tables.reviews(spark, medium), tables.review_labels(spark, medium))
+    assert sum(m["reviews"] for m in months) == examples.where(S.is_holdout()).count()
+    assert len({m["month"] for m in months}) == len(months)
+    assert all(m["month"].day == 1 and 0 <= m["correct"] <= m["reviews"] for m in months)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from buyerlens.session import new_workspace, shared_dir, spread
+from buyerlens.session import INPUT_PARTITIONS, new_workspace, shared_dir, spread, stored
 from buyerlens.sources import tables
 
 from .conftest import bag
@@ -15,10 +15,18 @@ def test_workspaces_live_under_the_shared_folder(spark):
     assert spark.catalog.databaseExists(a.database)
 
 
-def test_spread_keeps_rows_and_leaves_wide_inputs_alone(spark, small):
+def test_spread_deals_rows_to_the_partitions_asked_for(spark, small):
     r = tables.reviews(spark, small)
-    spread_r = spread(r, min_partitions=6)
-    assert spread_r.rdd.getNumPartitions() == 6
-    assert bag(spread_r.collect()) == bag(r.collect())
-    wide = r.repartition(9)
-    assert spread(wide, min_partitions=6) is wide
+    assert spread(r) is r
+    assert spread(r, 6).rdd.getNumPartitions() == 6
+    assert bag(spread(r, 6).collect()) == bag(r.collect())
+    spark.conf.set(INPUT_PARTITIONS, "5")
+    try:
+        assert spread(r).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)
+
+
+def test_stored_tables_keep_their_rows(spark, odd):
+    p = tables.purchases(spark, odd)
+    assert bag(stored(p, "test-stored").collect()) == bag(p.collect())
