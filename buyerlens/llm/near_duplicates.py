@@ -92,13 +92,16 @@ def components(links: DataFrame) -> DataFrame:
     moves one row for each link, and a centre's neighbours need not meet in one task.
     """
 
-    def state(links: DataFrame) -> tuple:
-        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+    def stars(links: DataFrame) -> bool:
+        """Whether every node has at most one smaller neighbour, which has none itself."""
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+        nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return nodes.where("up > 1 or up = 1 and down = 1").agg(F.count("*")).first()[0] == 0
 
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = stored(links.where("a <> b").distinct(), "links")
-    before = state(links)
-    while True:
+    while not stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -106,10 +109,6 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         links = stored(small.where("a <> b").distinct(), "links")
-        now = state(links)
-        if now == before:
-            break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct()
     )
@@ -135,7 +134,8 @@ def _pairs_around_centres(rows: DataFrame, percent: int) -> DataFrame:
     common = F.ceil((F.col("d") + F.col("d_2") - (F.col("n") + F.col("n_2")) * (100 - percent) / (100 + percent)) / 2 - 1e-6)
     near = (F.col("pos") <= F.col("d") - common) & (F.col("pos_2") <= F.col("d_2") - common)
     pairs = rows.alias("r").join(other, ["b", "col"]).where((F.col("a") < F.col("a_2")) & (F.col("component") != F.col("component_2")) & near)
-    return pairs.select("a", F.col("a_2").alias("b")).distinct()
+    pairs = pairs.select("a", F.col("a_2").alias("b"), F.col("component").alias("component_a"), F.col("component_2").alias("component_b"))
+    return pairs.distinct()
 
 
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -170,20 +170,21 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         """The pairs whose full sets are similar enough."""
         both = F.size(F.array_intersect("x", "y"))
         enough = (100 + percent) * both >= percent * (F.size("x") + F.size("y"))
-        return compared(pairs).where(enough).select("a", "b")
+        return compared(pairs).where(enough).drop("x", "y")
 
     # Every member of a bucket against the bucket's centre; most groups are whole after that.
     tried = members.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     tried = stored(tried.distinct(), "pairs")
-    links = stored(linked(tried), "links")
-    placed = components(links)
-    placed = tried.join(placed.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    first = components(linked(tried))
+    placed = tried.join(first.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     split = placed.groupBy("b").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("b")
     pairs = _pairs_around_centres(compared(placed.join(split, "b")), percent)
-    links = links.union(linked(stored(pairs, "pairs")))
+    links = linked(stored(pairs, "pairs")).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    second = components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
 
-    groups = classes.select("set_1", "set_2", "node").join(components(links), "node", "left")
-    groups = groups.select("set_1", "set_2", F.coalesce("component", "node").alias("component"))
+    groups = classes.select("set_1", "set_2", "node").join(first, "node", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "node")).join(second, "component", "left")
+    groups = groups.select("set_1", "set_2", F.coalesce("whole", "component").alias("component"))
     result = signed.join(groups, ["set_1", "set_2"], "left")
     return result.select("key", "n_shingles", F.coalesce("component", "key").alias("component"))
 
