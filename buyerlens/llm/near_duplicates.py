@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.llm.tables import NAMELESS, read, row_key, stored
@@ -114,6 +114,16 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _odd_bits(elements: str) -> Column:
+    """256 bits, each set if an odd number of the elements falls on it.
+
+    Two sets have at least as many elements that are in only one of them as their bits differ.
+    """
+
+    folded = "aggregate({0}, 0L, (bits, x) -> bits ^ if(shiftrightunsigned(x, 62) = {1}, shiftleft(1L, int(x & 63)), 0L))"
+    return F.array(*(F.expr(folded.format(elements, word)) for word in range(4)))
+
+
 def _pairs_around_centres(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that may be similar, of nodes near one centre that are in different components.
 
@@ -122,17 +132,21 @@ def _pairs_around_centres(rows: DataFrame, percent: int) -> DataFrame:
     other, so these sets have many elements in common, unless both are so small that the nodes
     are linked to the centre and in one component.  With all sets in one order, own shingles
     first, two sets with s elements in common share one among the first n - s + 1 of their n.
-    So changes that a text has for itself never bring it together with the others.
+    So changes that a text has for itself never bring it together with the others.  Of the pairs
+    that remain, those whose folded sets already differ too much are left out.
     """
     differences = F.concat(F.array_sort(F.array_except("x", "y")), F.array_sort(F.array_except("y", "x")))
     rows = rows.select("a", "b", "component", F.size("x").alias("n"), differences.alias("d"))
+    rows = rows.withColumn("bits", _odd_bits("d"))
     most = (F.size("d") + F.col("n") * (100 - percent) / percent) / 2 + 1
-    rows = rows.select("a", "b", "component", "n", F.size("d").alias("d"), F.posexplode(F.slice("d", F.lit(1), F.ceil(most).cast("int"))))
+    rows = rows.select("a", "b", "component", "n", "bits", F.size("d").alias("d"), F.posexplode(F.slice("d", F.lit(1), F.ceil(most).cast("int"))))
     rows = stored(rows, "differences")
-    other = rows.select("b", "col", *(F.col(c).alias(f"{c}_2") for c in ("a", "component", "n", "d", "pos")))
+    other = rows.select("b", "col", *(F.col(c).alias(f"{c}_2") for c in ("a", "component", "n", "bits", "d", "pos")))
     # The number of elements that similar nodes have in common at least.
     common = F.ceil((F.col("d") + F.col("d_2") - (F.col("n") + F.col("n_2")) * (100 - percent) / (100 + percent)) / 2 - 1e-6)
     near = (F.col("pos") <= F.col("d") - common) & (F.col("pos_2") <= F.col("d_2") - common)
+    differ = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("bits_2")[k])) for k in range(4))
+    near &= (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_2"))
     pairs = rows.alias("r").join(other, ["b", "col"]).where((F.col("a") < F.col("a_2")) & (F.col("component") != F.col("component_2")) & near)
     pairs = pairs.select("a", F.col("a_2").alias("b"), F.col("component").alias("component_a"), F.col("component_2").alias("component_b"))
     return pairs.distinct()
