@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from buyerlens.llm.tables import read, stored
 
-#: A line in more documents of a host than this is boilerplate.
-LINE_LIMIT = 100
+#: A line is boilerplate if it stands in more than so many percent of its host's documents,
+#: and in more than ``LINE_LIMIT`` documents, so that a pair of copies does not make a line common.
+LINE_PERCENT, LINE_LIMIT = 5, 2
 #: A document needs so many words outside boilerplate, and so large a share of its words.
 LEAST_WORDS, LEAST_PERCENT = 5, 20
 
@@ -87,24 +88,28 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).select("*", "by_line.*").drop("by_line")
 
 
-def quality(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
+def common_lines(rows: DataFrame, line_limit: int, line_percent: float) -> DataFrame:
+    """The lines (host, hash) that are boilerplate in ``rows`` (host, lines), where each row is a document."""
+    once = rows.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash"))
+    lines = once.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > line_limit)
+    hosts = rows.groupBy("host").agg(F.count("*").alias("n_documents"))
+    return lines.join(hosts, "host").where(100 * F.col("n") > line_percent * F.col("n_documents")).select("host", "hash")
+
+
+def quality(docs: DataFrame, line_limit: int = LINE_LIMIT, line_percent: float = LINE_PERCENT) -> DataFrame:
     """Return measures and a verdict for each row of ``docs`` (doc_id, text, source).
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (under 10 words, or over a fifth of them repeated), kept and n_common_words
-    (words in lines that stand in more than ``line_limit`` documents of the source).
+    (words in lines that stand in more than ``line_limit`` documents of the source and in more
+    than ``line_percent`` percent of them).
     A null text has no words and fails.  Rows without a source count as one source; each
     row is a document of its own, also if it repeats a doc_id.
     """
     rows = text_measures(docs).withColumn("row", F.monotonically_increasing_id())
-    rows = stored(rows, "measures")
-    lines = rows.select("row", F.coalesce("source", F.lit("")).alias("host"), F.explode("lines").alias("line"))
-    lines = lines.select("row", "host", "line.hash", "line.n")
-    once = rows.select(
-        F.coalesce("source", F.lit("")).alias("host"), F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash")
-    )
-    common = once.groupBy("host", "hash").count().where(F.col("count") > line_limit).select("host", "hash")
-    common = lines.join(common, ["host", "hash"]).groupBy("row").agg(F.sum("n").alias("n_common_words"))
+    rows = stored(rows.withColumn("host", F.coalesce("source", F.lit(""))), "measures")
+    lines = rows.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.hash", "line.n")
+    common = lines.join(common_lines(rows, line_limit, line_percent), ["host", "hash"]).groupBy("row").agg(F.sum("n").alias("n_common_words"))
 
     words, left = F.col("n_words"), F.col("n_words") - F.col("n_common_words")
     failed = (words < 10) | (100 * F.col("n_repeat_words") > 20 * words)

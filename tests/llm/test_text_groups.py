@@ -119,6 +119,21 @@ def test_quality_counts_repeats_and_rejects_depleted_documents(spark):
     assert got[100].n_words == 0 and got[100].base_failed
 
 
+def test_common_lines_are_a_share_of_the_host_whatever_its_size(spark):
+    footer = " ".join(prose(1, 60))
+    rows = []
+    for host, n in (("small", 50), ("large", 5000)):
+        for k in range(n):
+            # A tenth of the documents have little besides the footer; one in fifty has a line of its own kind.
+            text = f"{footer}\nonly {k}" if k % 10 == 0 else " ".join(prose(k, 30)) + ("\n" + " ".join(prose(2, 200)) if k % 50 == 1 else "")
+            rows.append((len(rows), text, host, str(k % 50)))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = line_frequency.quality(docs).join(docs, "doc_id").groupBy("source", "key").agg(F.collect_set("kept").alias("kept")).collect()
+    kept = {(r.source, int(r.key)): r.kept for r in got}
+    for k in range(50):
+        assert kept["small", k] == kept["large", k] == [k % 10 != 0]
+
+
 def test_toxicity_is_learnt_from_positive_examples(spark):
     # Made-up texts; "grobhap" with any ending stands for an insult.
     pick = random.Random(3)
