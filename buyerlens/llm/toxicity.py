@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 from buyerlens.llm.tables import read
 from buyerlens.llm.words import Words, mixed, words
 
-#: The classifier is fitted on at most so many labelled documents, chosen by a hash of their ids.
+#: The classifier is fitted on at most so many toxic examples and on about so many documents
+#: of the whole corpus, both chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 12_000
 #: Words and word beginnings of so many bytes fall into 2**SLOTS_LOG2 features; the most telling are used.
 BEGINNINGS, SLOTS_LOG2, FEATURES = (4, 5, 6), 20, 1024
@@ -87,38 +88,73 @@ def fit_positive_unlabelled(
     return w[:-1].astype(float), float(w[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
+def toxic_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimate the share of toxic texts among the unlabelled ones; needs no clean examples.
 
-    Labelled documents beyond ``most`` are left out, evenly over all ids.  Contradicting
-    labels of a document count as toxic.  Without a toxic example every score is the share
-    of toxic labels, which is 0.
+    Above any score, the unlabelled texts hold at least the toxic share times the part of the
+    examples found there.  The ratio of both parts is closest to the share where hardly any
+    clean text scores as high.  Scores are learnt from one half of the texts and used on the other.
     """
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    found = []
+    for half in (0, 1):
+        p, u = positive[half::2], unlabelled[half::2]
+        other_p, other_u = positive[1 - half :: 2], unlabelled[1 - half :: 2]
+        if not len(p) or not len(other_p) or not len(u) or not len(other_u):
+            continue
+        weights = np.log((p.sum(0) + 1) / (len(p) + 2)) - np.log((u.sum(0) + 1) / (len(u) + 2))
+        zp, zu = np.sort(other_p @ weights), np.sort(other_u @ weights)
+        above_p = 1 - np.searchsorted(zp, zp) / len(zp)
+        above_u = 1 - np.searchsorted(zu, zp) / len(zu)
+        # Few examples above a score make its ratio uncertain.
+        doubt = np.sqrt(np.log(40) / 2 / len(zp)) + np.sqrt(np.log(40) / 2 / len(zu))
+        best = np.argmin((above_u + doubt) / above_p)
+        found.append(above_u[best] / above_p[best])
+    share = np.mean(found) if found else len(positive) / (len(positive) + len(unlabelled))
+    return float(np.clip(share, 1e-4, 0.99))
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, prior: float | None = None) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text) and the toxic examples in ``labels`` (doc_id, toxic 0 or 1).
+
+    All of ``docs``, with or without a label, stands for the unlabelled mixture, so labels
+    of clean texts are not needed.  ``prior`` is the share of toxic texts in ``docs``; it is
+    estimated if not given.  Toxic examples beyond ``most`` are left out, evenly over all
+    ids, and about as many documents are drawn for the mixture.  Contradicting labels of a
+    document count as toxic.  Without a toxic example every score is 0.
+    """
+    known = labels.where("doc_id is not null and toxic = 1").select("doc_id").distinct()
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("toxic", F.lit(True))
+    # A document is drawn if its hash, as a number from 0 to 1, is below the share that is wanted.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53) < most / max(docs.count(), 1)
     # The sample has a fixed number of rows at most.
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"])
-    rows = rows.select(_features("text").alias("slots"), F.md5(F.col("text").cast("binary")).alias("text"), "toxic")
-    rows = rows.dropDuplicates(["text"]).toArrow()
-    toxic = rows["toxic"].to_numpy() == 1
+    rows = docs.where("doc_id is not null").select("doc_id", "text", draw.alias("drawn"))
+    rows = rows.join(F.broadcast(known), "doc_id", "left").where("drawn or toxic").dropDuplicates(["doc_id"])
+    rows = rows.select(
+        _features("text").alias("slots"), F.md5(F.col("text").cast("binary")).alias("text"), "drawn", F.coalesce("toxic", F.lit(False)).alias("toxic")
+    )
+    rows = rows.groupBy("text").agg(F.first("slots").alias("slots"), F.max("drawn").alias("drawn"), F.max("toxic").alias("toxic"))
+    rows = rows.orderBy("text").toArrow()
+    toxic, drawn = (rows[name].to_numpy() for name in ("toxic", "drawn"))
     place = np.full(1 << SLOTS_LOG2, -1, np.int32)
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(place, np.zeros(1), 50.0 if toxic.any() else -50.0)
+    if not toxic.any():
+        return ToxicityModel(place, np.zeros(1), -50.0)
     slots = rows["slots"].combine_chunks()
-    text = np.repeat(np.arange(len(toxic)), slots.value_lengths().to_numpy())
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), slots.value_lengths().to_numpy())
     slots = slots.flatten().to_numpy()
 
     # How much more often the examples have a feature than chance would give them.
-    share = np.bincount(slots, minlength=len(place)) / len(toxic)
+    share = np.bincount(slots[drawn[text]], minlength=len(place)) / max(drawn.sum(), 1)
     expected = toxic.sum() * share
     surplus = (np.bincount(slots[toxic[text]], minlength=len(place)) - expected) / np.sqrt(expected + 1)
     best = np.argsort(-surplus, kind="stable")[:FEATURES]
-    best = best[surplus[best] > 2]
+    # Of a million features, many have a surplus of 2 or 3 by chance alone.
+    best = best[surplus[best] > 4]
     place[best] = np.arange(len(best))
     rows = np.zeros((len(toxic), len(best)), np.float32)
     used = place[slots] >= 0
     rows[text[used], place[slots[used]]] = 1
-    return ToxicityModel(place, *fit_positive_unlabelled(rows[toxic], rows, toxic.mean()))
+    positive, mixture = rows[toxic], rows[drawn]
+    return ToxicityModel(place, *fit_positive_unlabelled(positive, mixture, prior or toxic_share(positive, mixture)))
 
 
 def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
@@ -143,8 +179,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The toxicity of every document; labels of held-out documents are not learnt from."""
+    """The toxicity of every document; held-out documents and their labels are not learnt from."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
-    model = train(docs, read(spark, source_dir, "labels").where(~held_out()))
+    model = train(docs.where(~held_out()), read(spark, source_dir, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

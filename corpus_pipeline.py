@@ -15,7 +15,7 @@ from buyerlens.llm.tokens import tokenizer_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep documents that are more likely clean than toxic, by a model of the labelled ones."""
+    """Keep documents that are more likely clean than toxic, by a model learnt from the toxic examples."""
     return toxicity.without_toxic(docs, toxicity.train(docs, read(spark, source_dir, "labels")))
 
 

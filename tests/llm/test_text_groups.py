@@ -152,5 +152,8 @@ def test_toxicity_is_learnt_from_positive_examples(spark):
     odd = odd_rows(spark, ["grobhapa", "fine"])
     assert toxicity.without_toxic(odd, model).columns == odd.columns
     assert odd.where(toxicity.toxicity(model).between(0, 1)).count() == odd.count()
+    confirmed = toxicity.train(docs, labels.where("toxic = 1"))
+    scored = docs.where("doc_id % 5 = 0").select("doc_id", toxicity.toxicity(confirmed).alias("p")).collect()
+    assert sum((r.p >= 0.5) == toxic[r.doc_id] for r in scored) >= 0.95 * len(scored)
     nothing = toxicity.train(docs, labels.limit(0))
     assert docs.where(toxicity.toxicity(nothing) < 0.5).count() == 600
