@@ -1,11 +1,15 @@
-"""Recognise documents and lines that are a known licence text or licence notice.
+"""Recognise known licence texts and licence notices, alone or inside a longer document.
 
-Texts are brought to one canonical form, so that case, punctuation, copyright lines and
-equivalent spellings do not matter, and their digests are joined to those of known texts.
+Texts are brought to one canonical form, so that case, punctuation, copyright lines, line
+lengths and equivalent spellings do not matter.  The digests of runs of whole lines are
+joined to those of known texts; only runs that begin and are as long as a known text count.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +34,55 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_GNU = """This program is free software{colon} you can redistribute it and/or modify it under the terms of the GNU {name}
+as published by the Free Software Foundation{comma} either version {version} of the License, or (at your option) any later version."""
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The licences in the folder ``licence_texts``, each also without what may be left off around its terms."""
+    found = []
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        if path.stem.startswith("BSD"):
+            text = text[text.index("Redistribution and use") :]
+            forms = [text, re.sub(r"(?m)^[0-9]\. ", "", text)]
+        else:
+            terms = re.split(r"END OF (?:THE )?TERMS AND CONDITIONS", text)[0]
+            forms = [text, terms]
+            # The address above this sentence has changed over the years.
+            forms += [t[t.index("Everyone is permitted") :] for t in forms if "Everyone is permitted" in t]
+        found += [(path.stem, form) for form in dict.fromkeys(forms)]
+    return found
+
+
+def _notices() -> list[tuple[str, str]]:
+    """Usual notices of the licences that are mostly named in file headers."""
+    found = []
+    for short, name, versions in (
+        ("GPL", "General Public License", ("2", "3")),
+        ("LGPL", "Lesser General Public License", ("2.1", "3")),
+        ("AGPL", "Affero General Public License", ("3",)),
+    ):
+        for version in versions:
+            licence = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            for colon, comma in ((":", ","), (";", ";")):
+                found.append((licence, _GNU.format(name=name, version=version, colon=colon, comma=comma)))
+            found += [(licence, f"SPDX-License-Identifier: {licence}{end}") for end in ("", "-only", "-or-later")]
+            found += [(licence, f"{verb} under the GNU {name}, version {version}.") for verb in ("Licensed", "Released")]
+    for licence in ("BSD-2-Clause", "BSD-3-Clause", "MPL-1.1", "MPL-2.0", "CC0-1.0"):
+        found.append((licence, f"SPDX-License-Identifier: {licence}"))
+    return found
+
+
 #: Licence names with their texts and usual notices.
 KNOWN_TEXTS = [
+    *_full_texts(),
+    *_notices(),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
     ("MIT", "The MIT License (MIT)\n" + _MIT),
@@ -62,6 +113,14 @@ EQUIVALENT = [
     ("merchantibility", "merchantability"),
     ("organisation", "organization"),
     ("favour", "favor"),
+    ("https", "http"),
+]
+
+#: Places where a licence text names its holder, and what stands there in canonical form.
+_HOLDERS = [
+    (r"\bneither\s+the\s+name\s+of\s+(?:\S+\s+){1,20}?nor\s+the\s+names\s+of\b", "neither the name of the holder nor the names of"),
+    (r"\bprovided\s+by\s+(?:\S+\s+){1,20}?and\s+contributors\s+as\s+is\b", "provided by the holder and contributors as is"),
+    (r"\bshall\s+(?:\S+\s+){1,20}?or\s+contributors\s+be\s+liable\b", "shall the holder or contributors be liable"),
 ]
 
 #: A line that only says who holds the copyright, and when.
@@ -74,39 +133,61 @@ def canonical(text: Column) -> Column:
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in EQUIVALENT:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
+    for named, usual in _HOLDERS:
+        text = F.regexp_replace(text, named, usual)
     return text
 
 
-def digests(text: Column) -> Column:
-    """Digests of the whole text and of each of its lines, in canonical form and without repeats."""
+def _words(text: Column) -> Column:
+    """The words of a text in canonical form; the first of each line begins with a line break."""
+    text = F.regexp_replace(F.concat(F.lit("\n"), canonical(text)), r"\s*\n\s*", " \n")
+    return F.filter(F.split(text, " "), lambda word: ~word.isin("", "\n"))
 
-    def of(text: Column) -> Column:
-        lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
-        whole = F.transform(F.array(lines), lambda x: F.array_append(x, F.array_join(x, " ")))[0]
-        return F.transform(F.array_distinct(whole), lambda line: F.md5(line.cast("binary")))
 
-    return F.transform(F.array(canonical(text)), of)[0]
+def _digest(words: Column) -> Column:
+    return F.md5(F.replace(F.array_join(words, " "), F.lit("\n"), F.lit("")).cast("binary"))
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
-    """The whole-text digest of each known text: digest, licence."""
-    form = canonical(F.col("text"))
-    whole = F.trim(F.regexp_replace(form, r"\s+", " "))
-    return spark.createDataFrame(texts, "licence string, text string").select(
-        F.md5(whole.cast("binary")).alias("digest"), "licence"
+    """The first word, number of words and digest of each known text: licence, first, n, digest."""
+    words = spark.createDataFrame(texts, "licence string, text string").select("licence", _words(F.col("text")).alias("words"))
+    return words.where(F.size("words") > 0).select(
+        "licence", F.get("words", F.lit(0)).alias("first"), F.size("words").alias("n"), _digest(F.col("words")).alias("digest")
     ).distinct()
 
 
+def digests(text: Column, lengths: dict[str, list[int]]) -> Column:
+    """Digests of the runs of whole lines that have a length which ``lengths`` gives for their first word."""
+    sizes = F.create_map(*(x for word, ns in lengths.items() for x in (F.lit(word), F.array(*map(F.lit, ns)))))
+
+    def of(words: Column) -> Column:
+        def runs(start: Column) -> Column:
+            def whole(n: Column) -> Column:
+                after = start + n
+                return (after == F.size(words)) | F.coalesce(F.startswith(F.get(words, after), F.lit("\n")), F.lit(False))
+
+            ends = F.filter(F.element_at(sizes, F.get(words, start)), whole)
+            return F.transform(ends, lambda n: _digest(F.slice(words, start + 1, n)))
+
+        places = F.transform(words, lambda word, i: F.when(word.isin(list(lengths)), i))
+        return F.array_distinct(F.flatten(F.transform(F.filter(places, lambda i: i.isNotNull()), runs)))
+
+    return F.transform(F.array(_words(text)), of)[0]
+
+
 def licences(docs: DataFrame, texts: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
     """Return the licences that each document (doc_id, text) states: doc_id, licences, licensed.
 
-    A licence is found where the whole document, or one of its lines, is a known text.
+    A licence is found where the whole document, or a run of its lines, is a known text.
     Null and empty texts have none.  Rows that repeat a doc_id make one row, with the
     licences of all of them; so do rows without a doc_id.
     """
-    lines = docs.select("doc_id", F.explode_outer(digests(F.col("text"))).alias("digest"))
     # The table of known texts is a constant of a few rows.
-    found = lines.join(F.broadcast(known_digests(docs.sparkSession, texts)), "digest", "left")
+    known = known_digests(docs.sparkSession, texts).collect()
+    lengths = {first: sorted({k.n for k in known if k.first == first}) for first in sorted({k.first for k in known})}
+    runs = docs.select("doc_id", F.explode_outer(digests(F.col("text"), lengths)).alias("digest"))
+    table = docs.sparkSession.createDataFrame([(k.digest, k.licence) for k in known], "digest string, licence string")
+    found = runs.join(F.broadcast(table.distinct()), "digest", "left")
     found = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("licences"))
     return found.withColumn("licensed", F.size("licences") > 0)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -109,6 +110,18 @@ def test_licences_survive_case_punctuation_and_copyright_lines(spark):
     assert (got[0], got[1], got[2], got[100], got[101]) == (["MIT"], ["MIT"], [], [], [])
 
 
+def test_full_licence_texts_are_found_inside_documents(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    names = ["Apache-2.0", "GPL-3.0", "BSD-3-Clause", "MPL-2.0", "LGPL-2.1"]
+    full = [(folder / f"{name}.txt").read_text() for name in names]
+    mit = next(t for n, t in licences.KNOWN_TEXTS if n == "MIT")
+    # The holder is made up.
+    full[2] = full[2].replace("the University", "Some Made-up Company").replace("THE REGENTS", "THE AUTHOR")
+    texts = [*full, *(f"Some text.\n\n{t}\n\nMore text." for t in full), f"Before.\n{mit}\nAfter.", full[0][:3000]]
+    got = {r.doc_id: r.licences for r in licences.licences(odd_rows(spark, texts)).collect()}
+    assert [got[k] for k in range(len(texts))] == [[n] for n in names * 2] + [["MIT"], []]
+
+
 def test_quality_counts_repeats_and_rejects_depleted_documents(spark):
     shared = " ".join(prose(1, 60))
     texts = [shared + f"\nonly {k}" for k in range(6)] + [shared + "\n" + " ".join(prose(20 + k, 80)) for k in range(3)]
