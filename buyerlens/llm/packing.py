@@ -33,9 +33,8 @@ def _pieces(tokenizer: str, capacity: int, end_id: int, with_ids: bool):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [t or "" for t in part["text"].to_pylist()]
                 rows = []
-                for doc, ids in zip(part["doc_id"].to_pylist(), encoder(tokenizer).encode(texts), strict=True):
+                for doc, ids in zip(part["doc_id"].to_pylist(), encoder(tokenizer).encode(part["text"]), strict=True):
                     ids += end
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]

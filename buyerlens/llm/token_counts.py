@@ -27,7 +27,7 @@ def _counts(tokenizer: str, digest: str):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = encoder(tokenizer).encode(part["text"].to_pylist())
+                ids = encoder(tokenizer).encode(part["text"])
                 yield pa.RecordBatch.from_arrays(
                     [part["text_digest"], pa.array([digest] * len(part)), pa.array([len(x) // 4 for x in ids], pa.int64())],
                     ["text_digest", "tokenizer", "n_tokens"],

@@ -58,14 +58,25 @@ class Words:
         return self._runs(np.minimum(self.starts + size, self.ends))
 
     def _runs(self, ends: np.ndarray) -> np.ndarray:
-        inverse = _powers(_room(len(self.sums)))[1]
-        return mixed((self.sums[ends] - self.sums[self.starts]) * inverse[self.starts])
+        return run_hashes(self.sums, self.starts, ends)
 
 
 def _room(size: int) -> int:
     return max(2 * BLOCK_BYTES, 1 << size.bit_length())
 
 
+def running_sums(data: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any run of bytes follows; ``values`` has a number for each byte."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _powers(_room(len(data) + 1))[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``starts[i]:ends[i]``, the same wherever a run stands."""
+    return mixed((sums[ends] - sums[starts]) * _powers(_room(len(sums)))[1][starts])
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first text, UTF-8 bytes, bounds of the texts in them); null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -95,8 +106,7 @@ def words(texts: pa.Array) -> Iterator[Words]:
         begins[inner] = letter[inner]
         ends[inner - 1] = letter[inner - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * _powers(_room(len(data) + 1))[0][: len(data)], out=sums[1:])
+        sums = running_sums(data, _VALUES)
         found = Words(first, sums, np.searchsorted(starts, bounds), starts, ends, sums)
         found.hashes = found._runs(ends)
         yield found
