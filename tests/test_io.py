@@ -92,6 +92,35 @@ def test_jdbc_load_and_parallel_extract(spark, odd):
     assert bag(narrow.collect()) == bag(p.collect())
 
 
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_balanced_extract_reads_each_row_once_in_parts_of_like_size(spark, folder, request):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    p = tables.purchases(spark, request.getfixturevalue(folder))
+    J.load_table(p, url, "user_purchase", USER_PURCHASE_DDL, DERBY)
+    read = J.read_table_balanced(spark, url, "user_purchase", "customer_id", "invoice_number", 8, properties=DERBY)
+    assert bag(read.collect()) == bag(p.collect())
+    parts = read.rdd.getNumPartitions()
+    largest = read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    # A fifth of the rows has no customer and a tenth has one and the same.
+    assert parts >= 8 and largest <= 2 * p.count() / parts
+
+
+def test_balanced_extract_of_hard_keys(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Made-up keys: extreme ones, one hot key whose rows differ only late in the text, or not at all.
+    rows = [(-(2**31), "a"), (2**31 - 1, "b"), (0, None)] + [(5, f"it's {k:03d}") for k in range(300)]
+    rows += [(6, "same")] * 100 + [(None, None)] * 50 + [(None, f"{k} ") for k in range(80)] + [(7, "")] * 3
+    df = spark.createDataFrame(rows, "k int, t string")
+    J.load_table(df, url, "hard", "k INTEGER, t VARCHAR(20)", DERBY)
+    read = J.read_table_balanced(spark, url, "hard", "k", "t", 10, properties=DERBY)
+    assert bag(read.collect()) == bag(rows)
+    assert read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 100
+    assert bag(J.read_table_balanced(spark, url, "hard", "k", ranges=3, properties=DERBY).collect()) == bag(rows)
+    for few in (df.limit(0), df.where("k is null"), df.where("k = 7")):
+        J.load_table(few, url, "few", "k INTEGER, t VARCHAR(20)", DERBY)
+        assert bag(J.read_table_balanced(spark, url, "few", "k", "t", properties=DERBY).collect()) == bag(few.collect())
+
+
 def test_jdbc_load_enforces_column_limits(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     # A made-up row whose country is longer than varchar(20).

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import labels as L
 from buyerlens.operators import metrics as M
-from buyerlens.operators.joins import fanout_join, hot_keys
+from buyerlens.operators.joins import fanout_join, hot_keys, in_cells
 from buyerlens.operators.merge import CustomerTotalsStore
 from buyerlens.session import new_workspace
 from buyerlens.sources import tables
@@ -40,6 +40,26 @@ def test_fanout_join_splits_both_sides_of_a_key_hot_on_both(spark):
     assert bag(got.collect()) == bag(left.join(right, left["k"] == right["rk"]).collect())
 
 
+def test_rows_of_a_hot_key_never_meet_in_one_task(spark, small):
+    p = tables.purchases(spark, small).select("customer_id", "quantity")
+    r = tables.reviews(spark, small).select("cid", "review_id")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        hot = hot_keys(p, r, "customer_id", "cid", 500)
+        cells = in_cells(p, "customer_id", hot, F.array(F.lit(1).cast("bigint")))
+        by_task = cells.where("customer_id = 10007").groupBy(F.spark_partition_id()).count().collect()
+        rows = p.where("customer_id = 10007").count()
+        assert sum(x["count"] for x in by_task) == rows and max(x["count"] for x in by_task) < rows / 3
+        got = fanout_join(p, r, "customer_id", "cid", pairs_per_task=500)
+        assert bag(got.collect()) == bag(p.join(r, p["customer_id"] == r["cid"]).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_fanout_join_splits_every_hot_key(spark, small):
     p = tables.purchases(spark, small).select("customer_id", "quantity")
     r = tables.reviews(spark, small).select("cid", "review_id")
