@@ -104,8 +104,8 @@ def csv_load_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_files_all_or_nothing(lines, ws.path("typed", "user_purchase"), ws.path("load_status", "user_purchase"))
 
 
-# DuckDB statement of the typing rules, shared by the checks below.
-_RULES_SQL = r"""
+# DuckDB statement of the typing rules, shared by the statements that read landed lines.
+RULES_SQL = r"""
 WITH f AS (
   SELECT *,
     nullif(invoice_number, '') AS inv, nullif(stock_code, '') AS sc, nullif(detail, '') AS det,
@@ -137,25 +137,25 @@ r AS (
   FROM t)
 """
 
-PURCHASE_FILE_LOAD_SQL = _RULES_SQL + """
+PURCHASE_FILE_LOAD_SQL = RULES_SQL + """
 SELECT file_name, line_number, inv AS invoice_number, sc AS stock_code, det AS detail, q_t AS quantity,
        d_t AS invoice_date, p_t AS unit_price, c_t AS customer_id, ctry AS country
 FROM r WHERE len(reasons) = 0
 """
 
-PURCHASE_QUARANTINE_SQL = _RULES_SQL + """
+PURCHASE_QUARANTINE_SQL = RULES_SQL + """
 SELECT file_name, line_number, file_date, invoice_number, stock_code, detail, quantity, invoice_date,
        unit_price, customer_id, country, reasons
 FROM r WHERE len(reasons) > 0
 """
 
-PURCHASE_REJECTS_BY_REASON_SQL = _RULES_SQL + """
+PURCHASE_REJECTS_BY_REASON_SQL = RULES_SQL + """
 SELECT file_date, reason, CAST(COUNT(*) AS BIGINT) AS lines
 FROM (SELECT file_date, unnest(reasons) AS reason FROM r) x
 GROUP BY file_date, reason
 """
 
-CSV_LOAD_TYPED_SQL = _RULES_SQL + """
+CSV_LOAD_TYPED_SQL = RULES_SQL + """
 SELECT file_name, max(file_date) AS file_date,
        CASE WHEN count_if(len(reasons) > 0) = 0 THEN 'loaded' ELSE 'rejected' END AS status,
        CAST(COUNT(*) AS BIGINT) AS line_count, CAST(count_if(len(reasons) > 0) AS BIGINT) AS bad_line_count

@@ -13,6 +13,7 @@ from buyerlens.plans import behaviour as B
 from buyerlens.plans import io as IO
 from buyerlens.plans import jobs as J
 from buyerlens.plans import labels as L
+from buyerlens.plans import landings
 from buyerlens.plans import quality as Q
 from buyerlens.plans import streams as S
 from buyerlens.plans import text as T
@@ -44,6 +45,8 @@ CASES = [
     (D.products_bought_together, D.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (D.review_length_profile, D.REVIEW_LENGTH_PROFILE_SQL),
     (D.label_agreement, D.LABEL_AGREEMENT_SQL),
+    (landings.backfill_run_dates, landings.BACKFILL_RUN_DATES_SQL),
+    (landings.revenue_restatements, landings.REVENUE_RESTATEMENTS_SQL),
     (T.review_tokens, T.TOKENIZE_REVIEWS_SQL),
     (T.review_terms, T.REMOVE_STOP_WORDS_SQL),
     (T.hashing_term_counts, T.HASHING_TERM_COUNTS_SQL),
