@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import metrics as M
 from buyerlens.operators import reports as R
+from buyerlens.operators.segments import segment
 from buyerlens.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -295,6 +296,12 @@ FROM movie_review_raw WHERE cid IS NOT NULL
 # Approximate summaries
 
 
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """Customers with purchases and reviews in ``k`` segments of similar spend, purchase lines and reviews."""
+    measures = ["amount_spent", "num_lines", "num_reviews"]
+    return segment(raw_customer_totals(spark, source_dir).select("customer_id", *measures), measures, k)
+
+
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct purchasing, reviewing and shared customers, in one row.
 

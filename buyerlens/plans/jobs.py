@@ -265,6 +265,13 @@ def full_refresh(
     return report_rows(named)
 
 
+def flag_landed_reviews(spark: SparkSession, source: str, workspace: Workspace, fmt: str = "csv") -> DataFrame:
+    """Land a review file in the raw zone, write ``movie_review`` from the copy and return its reviews with their flags."""
+    landed = land_raw(spark, source, f"{workspace.root}/raw/movie_review", fmt, "movie_review_raw")
+    review_job(spark, landed, workspace.table("movie_review"), _path(workspace.root, "movie_review"), with_features=False)
+    return landed.withColumn("positive_review", has_text("review_str"))
+
+
 # ---------------------------------------------------------------------------
 # Runs over a folder of input tables
 

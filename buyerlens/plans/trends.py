@@ -62,13 +62,14 @@ def products_bought_together(spark: SparkSession, source_dir: str, min_share: fl
     other = frequent.select("invoice_number", F.col("stock_code").alias("other_product"), F.col("n").alias("n_other"))
     pairs = one.join(other, "invoice_number").where("product <> other_product")
     pairs = pairs.groupBy("product", "other_product", "n_product", "n_other").agg(F.count("*").alias("baskets"))
-    confidence = F.col("baskets") / F.col("n_product")
+    # One formula for both directions of a pair, so that rounding gives both the same lift.
+    lift = F.col("baskets") * total / (F.col("n_product") * F.col("n_other"))
     return pairs.where(F.col("baskets") >= enough).select(
         "product",
         "other_product",
         "baskets",
-        confidence.alias("confidence"),
-        (confidence * total / F.col("n_other")).alias("lift"),
+        (F.col("baskets") / F.col("n_product")).alias("confidence"),
+        lift.alias("lift"),
     )
 
 

@@ -55,6 +55,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 #: Session setting: the number of partitions that inputs of CPU-heavy per-row work are dealt to.
 INPUT_PARTITIONS = "spark.buyerlens.inputPartitions"
 

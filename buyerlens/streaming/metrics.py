@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,15 +71,60 @@ def customer_metric_stream(
 TOTAL_COLUMNS = ("amount_spent", "num_lines", "num_reviews", "num_positive_reviews")
 
 
-def latest_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Each customer's totals from the last batch that changed them."""
-    changes = spark.read.parquet(out)
-    latest = changes.groupBy("customer_id").agg(
-        F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch")).alias("t")
-    )
+def latest_totals(spark: SparkSession, out: str, compacted: str | None = None) -> DataFrame:
+    """Each customer's totals from the last batch that changed them.
+
+    With ``compacted``, the folder that :func:`compact_changes` keeps, only changes after the
+    last compaction are read from ``out``.
+    """
+    return _latest(spark, spark.read.parquet(out), compacted, last_compaction(spark, compacted) if compacted else None)
+
+
+def _latest(spark: SparkSession, changes: DataFrame, compacted: str | None, last: tuple[int, str] | None) -> DataFrame:
+    if last:
+        # Batches are folders, so those before the compaction are not even opened.
+        changes = changes.where(F.col("batch") > last[0])
+        changes = changes.unionByName(spark.read.parquet(f"{compacted}/{last[1]}").withColumn("batch", F.lit(last[0])))
+    latest = changes.groupBy("customer_id").agg(F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch")).alias("t"))
     return latest.select("customer_id", *[F.col(f"t.{c}").alias(c) for c in TOTAL_COLUMNS])
 
 
+def last_compaction(spark: SparkSession, compacted: str) -> tuple[int, str] | None:
+    """The last batch that a finished compaction holds, and the name of its folder."""
+    try:
+        row = spark.read.parquet(f"{compacted}/finished").agg(F.max(F.struct("batch", "folder")).alias("x")).first()
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return None
+    return (row.x.batch, row.x.folder) if row.x else None
+
+
+def finished_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last batch that a stream has finished, by the marks in its checkpoint folder."""
+    marks = spark.read.format("binaryFile").load(f"{checkpoint}/commits")
+    return marks.agg(F.max(F.regexp_extract("path", r"(\d+)$", 1).try_cast("int"))).first()[0]
+
+
+def compact_changes(spark: SparkSession, out: str, checkpoint: str, compacted: str) -> bool:
+    """Put the changes in ``out`` together to one row per customer; False if there are no new ones.
+
+    Each compaction starts from the one before and reads only later batches that the stream has
+    finished.  It writes a folder of its own below ``compacted`` and then one mark that names it.
+    Readers follow the marks, so after a stop half-way they still use the compaction before, and
+    nothing is lost or counted twice.  The stream may run on meanwhile.
+    """
+    last, batch = last_compaction(spark, compacted), finished_batch(spark, checkpoint)
+    if batch is None or last and last[0] >= batch:
+        return False
+    totals = _latest(spark, spark.read.parquet(out).where(F.col("batch") <= batch), compacted, last)
+    folder = f"totals-{uuid.uuid4().hex[:12]}"
+    totals.write.parquet(f"{compacted}/{folder}")
+    mark = spark.createDataFrame([(batch, folder)], "batch int, folder string")
+    mark.coalesce(1).write.mode("append").parquet(f"{compacted}/finished")
+    return True
+
+
 def compact_totals(spark: SparkSession, out: str, target: str) -> DataFrame:
     """Write each customer's latest totals from the changelog ``out`` to ``target``.
 
@@ -88,7 +136,7 @@ def compact_totals(spark: SparkSession, out: str, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def read_customer_metrics(spark: SparkSession, out: str) -> DataFrame:
+def read_customer_metrics(spark: SparkSession, out: str, compacted: str | None = None) -> DataFrame:
     """The behaviour metrics from the latest totals (customers on both sides)."""
-    totals = latest_totals(spark, out)
+    totals = latest_totals(spark, out, compacted)
     return apply_fanout(totals.where((F.col("num_lines") > 0) & (F.col("num_reviews") > 0)))

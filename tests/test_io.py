@@ -53,10 +53,28 @@ def test_csv_round_trip_of_odd_reviews(spark, odd, tmp_path):
     assert bag(C.read_csv(spark, str(tmp_path / "odd"), MOVIE_REVIEW_RAW).collect()) == bag(r.collect())
 
 
+def test_files_of_other_tools_are_read_exactly(spark, tmp_path):
+    # Made-up texts that look like escapes and null marks.
+    texts = {1: "\\o/ great film", 2: "\\N", 3: "\\\\", 4: 'ends with \\', 5: "\x01", 6: "", 7: None, 8: 'a "b"\n,c'}
+    lines = ["review_id,cid,review_str"]
+    lines += [f"{k},," + ("" if t is None else '"' + t.replace('"', '""') + '"') for k, t in texts.items()]
+    path = str(tmp_path / "reviews.csv")
+    with open(path, "w", newline="") as file:
+        file.write("\n".join(lines) + "\n")
+    want = bag((k, None, t) for k, t in texts.items())
+    assert bag(C.read_csv(spark, path, MOVIE_REVIEW_RAW).collect()) == want
+    assert bag(C.read_csv_inferred(spark, path).collect()) == want
+    ws = new_workspace(spark, "test-external")
+    flagged = jobs.flag_landed_reviews(spark, path, ws)
+    assert bag(flagged.collect()) == bag((k, None, t, t is not None) for k, t in texts.items())
+    assert bag(spark.read.table(ws.table("movie_review")).collect()) == bag((None, t is not None) for t in texts.values())
+    assert bag(jobs.read_input(spark, ws.path("raw", "movie_review"), "csv", "movie_review_raw").collect()) == want
+
+
 def test_inferred_scan_types(spark, small, tmp_path):
     p = tables.purchases(spark, small)
-    C.write_csv(p, str(tmp_path / "p"), {"nullValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-    back = C.read_csv_inferred(spark, str(tmp_path / "p"), {"nullValue": ""})
+    C.write_csv(p, str(tmp_path / "p"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
+    back = C.read_csv_inferred(spark, str(tmp_path / "p"))
     types = dict(back.dtypes)
     assert types["quantity"] == "int" and types["customer_id"] == "int"
     assert types["unit_price"] == "double" and types["invoice_date"] == "timestamp"
@@ -250,5 +268,5 @@ def test_csv_keeps_backslashes_empty_text_and_nulls(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(["\\N", "\\\\N", "", None, "a\\N", "\\"])], "i int, t string")
     C.write_csv(df, ws.path("t"))
     assert bag(C.read_csv(spark, ws.path("t"), df.schema).collect()) == bag(df.collect())
-    C.write_csv(df, ws.path("u"), {"nullValue": "", "emptyValue": '""'})
-    assert bag(C.read_csv_inferred(spark, ws.path("u"), {"nullValue": ""}).collect()) == bag(df.collect())
+    C.write_csv(df, ws.path("u"))
+    assert bag(C.read_csv_inferred(spark, ws.path("u")).collect()) == bag(df.collect())

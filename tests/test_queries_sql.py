@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from buyerlens.plans import behaviour as B
+from buyerlens.plans import erasure
 from buyerlens.plans import io as IO
 from buyerlens.plans import jobs as J
 from buyerlens.plans import labels as L
@@ -45,6 +46,7 @@ CASES = [
     (D.products_bought_together, D.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (D.review_length_profile, D.REVIEW_LENGTH_PROFILE_SQL),
     (D.label_agreement, D.LABEL_AGREEMENT_SQL),
+    (erasure.erased_customers, erasure.ERASED_CUSTOMERS_SQL),
     (landings.backfill_run_dates, landings.BACKFILL_RUN_DATES_SQL),
     (landings.revenue_restatements, landings.REVENUE_RESTATEMENTS_SQL),
     (T.review_tokens, T.TOKENIZE_REVIEWS_SQL),

@@ -152,6 +152,29 @@ def test_customer_metrics_stream_equals_batch(spark, odd):
     assert bag(compacted.collect()) == bag(SM.latest_totals(spark, out).collect())
 
 
+def test_compacted_changes_are_not_read_again(spark, odd):
+    ws = new_workspace(spark, "test-compact")
+    purchases, reviews = tables.purchases(spark, odd), tables.reviews(spark, odd)
+    p_land, r_land, out, ck, compacted = (ws.path(x) for x in ("p", "r", "out", "ck", "compacted"))
+    for part in range(3):
+        purchases.where(f"pmod(xxhash64(*), 3) = {part}").write.mode("append").parquet(p_land)
+        reviews.where(f"pmod(xxhash64(*), 3) = {part}").write.mode("append").parquet(r_land)
+        run_to_completion(SM.customer_metric_stream(spark, p_land, r_land, out, ck, max_files_per_trigger=1))
+        before = bag(SM.latest_totals(spark, out, compacted).collect())
+        if part == 1:
+            # A compaction that stopped before its mark leaves a folder that nobody reads.
+            spark.range(3).write.parquet(compacted + "/totals-stopped")
+        assert SM.compact_changes(spark, out, ck, compacted) and not SM.compact_changes(spark, out, ck, compacted)
+        assert bag(SM.latest_totals(spark, out, compacted).collect()) == before == bag(SM.latest_totals(spark, out).collect())
+    batch, folder = SM.last_compaction(spark, compacted)
+    read = {path.rsplit("/", 2)[1] for path in SM.latest_totals(spark, out, compacted).inputFiles()}
+    assert folder in read and batch == spark.read.parquet(out).agg(F.max("batch")).first()[0]
+    plan = SM.latest_totals(spark, out, compacted)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
+    want = M.user_behaviour_metrics(purchases, M.flag_reviews(reviews))
+    assert bag(SM.read_customer_metrics(spark, out, compacted).collect()) == bag(want.collect())
+
+
 def test_late_redeliveries_are_skipped_and_old_first_deliveries_kept(spark, odd):
     ws = new_workspace(spark, "test-stream-late")
     line = tables.purchase_file_lines(spark, odd).where("quantity = '1'").limit(1)
