@@ -29,6 +29,11 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 
 
+def _line(line: Column) -> Column:
+    """The words of a line in the form in which lines are compared."""
+    return _words(F.lower(line))
+
+
 def repeated_words(words: Column, size: int = 5) -> Column:
     """How many words are in a window of ``size`` words that the text has twice or more."""
 
@@ -70,7 +75,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     def measured(lines: Column) -> Column:
         def form(line: Column) -> Column:
-            return _let(_words(F.lower(line)), lambda w: F.struct(F.xxhash64(w).alias("hash"), F.size(w).alias("n")))
+            return _let(_line(line), lambda w: F.struct(F.xxhash64(w).alias("hash"), F.size(w).alias("n")))
 
         return F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
@@ -125,6 +130,25 @@ def quality(docs: DataFrame, line_limit: int = LINE_LIMIT, line_percent: float =
     )
 
 
+def without_common_lines(docs: DataFrame, line_limit: int = LINE_LIMIT, line_percent: float = LINE_PERCENT) -> DataFrame:
+    """Take the lines that :func:`quality` counts as common out of ``text``; all rows and columns stay.
+
+    A source has few common lines: with a limit of 5 percent, at most twenty times as many as a
+    document has lines.  They are looked up as one list for each source, which is repeated for a
+    number of parts that the documents are dealt to, so a large source is not gathered in one task.
+    """
+    host = F.coalesce("source", F.lit(""))
+    rows = stored(text_measures(docs).select(host.alias("host"), "lines"), "lines")
+    common = common_lines(rows, line_limit, line_percent).groupBy("host").agg(F.collect_set("hash").alias("common"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = stored(common, "common-lines").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int")
+    rows = docs.select(F.struct("*").alias("row"), host.alias("host"), part.alias("part")).join(common, ["host", "part"], "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda x: ~F.array_contains("common", F.xxhash64(_line(x))))
+    text = F.when(F.col("common").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality verdict on every document."""
     return quality(read(spark, source_dir, "documents"))
