@@ -57,13 +57,17 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     digest = hashlib.sha256(Path(tokenizer).read_bytes()).hexdigest()
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("text_digest"))
-    rows = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text_digest"), "digests")
+    sizes = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text_digest")
+    # Copies of a text are put together where they were read, so even a very frequent text meets
+    # its count in a few rows.
+    copies = sizes.withColumn("part", F.spark_partition_id()).groupBy("text_digest", "n_bytes", "part")
+    rows = stored(copies.agg(F.collect_list(F.struct("doc_id")).alias("docs")), "digests")
     misses = texts.select("text_digest", "text").join(_known(spark, cache, digest), "text_digest", "left_anti")
     misses.dropDuplicates(["text_digest"]).mapInArrow(_counts(tokenizer, digest), CACHE_SCHEMA).write.mode(
         "append"
     ).parquet(cache)
     counts = _known(spark, cache, digest).groupBy("text_digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return rows.join(counts, "text_digest").select(
+    return rows.join(counts, "text_digest").select(F.inline("docs"), "n_bytes", "n_tokens").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 

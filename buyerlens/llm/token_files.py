@@ -29,7 +29,7 @@ from buyerlens.llm.words import mixed
 FORMAT, HEADER = 0x3130534E454B4F54, 8
 END = "\nEND OF TOKENS\n"
 #: A file is closed when it has so many ids; one document is never divided.
-IDS_PER_FILE = 8_000_000
+IDS_PER_FILE = 4_000_000
 
 _UNMIX = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 

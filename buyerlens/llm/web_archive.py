@@ -40,7 +40,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED
     )
     heads = stored(pages.where(F.col("bytes") >= least_bytes).select("digest", "page_id"), "headers")
     shared = heads.groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
-    shared = shared.where("n > 1 and first is not null").select("digest", "first")
+    # Stored, the list has a known size: while it is small, it goes to the pages, which stay where they are.
+    shared = stored(shared.where("n > 1 and first is not null").select("digest", "first"), "shared")
     rows = pages.join(shared, "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
 
@@ -60,7 +61,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED
         F.lit("WARC/1.1\r\n"),
         named("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         named("WARC-Record-ID", F.coalesce(page("page_id"), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
-        named("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        named("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         named("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20")),
         named("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, F.concat(
