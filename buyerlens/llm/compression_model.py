@@ -2,7 +2,9 @@
 
 The model is a trie of byte contexts.  A byte that was never seen after the longest
 context is looked for after the next shorter one, at the price of an escape, and bytes
-that the longer context offers are left out there.  Beside it stands a plain word model.
+that the longer context offers are left out there.  The whole trie is a set of stored
+tables.  Tasks hold the price of its most frequent byte runs, and all others are priced by
+joins with these tables.  Beside it stands a plain word model.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from buyerlens.llm.toxicity import held_out
 from buyerlens.llm.words import blocks, mixed, words
 
 #: Bytes of context.  A byte that no UTF-8 text has stands before and after each text.
-ORDER, EDGE = 4, 255
-#: The trie is cut to so many byte runs, the rarest first, so that each task can hold it.
-MOST_RUNS = 4_000_000
+ORDER, EDGE = 5, 255
+#: So many of the most frequent byte runs are priced within the tasks; the scores do not depend on it.
+MOST_RUNS = 2_000_000
 #: So many of the most frequent words are counted without a shuffle.
 FREQUENT_WORDS = 1_000_000
 
@@ -60,13 +62,12 @@ def _counted(order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[list] = [[], []]
 
-        def added(kind: int) -> pa.RecordBatch:
+        def added(kind: int) -> Iterator[pa.RecordBatch]:
             keys, counts = _tally(parts[kind])
             parts[kind] = []
-            kinds = np.full(len(keys), kind, np.int8)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(kinds), pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["kind", "key", "n"]
-            )
+            for at in range(0, len(keys), 100_000):
+                columns = [pa.array(x[at : at + 100_000].astype(np.int64)) for x in (keys.view(np.int64), counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind, np.int8)), *columns], ["kind", "key", "n"])
 
         for batch in batches:
             for found in words(batch["text"]):
@@ -74,11 +75,11 @@ def _counted(order: int):
             for _, data, bounds in blocks(batch["text"]):
                 parts[1].append(np.unique(_runs(data, bounds, order)[0], return_counts=True))
             for kind in (0, 1):
-                if sum(len(x[0]) for x in parts[kind]) > 3_000_000:
-                    yield added(kind)
+                if sum(len(x[0]) for x in parts[kind]) > 1_000_000:
+                    yield from added(kind)
         for kind in (0, 1):
             if parts[kind]:
-                yield added(kind)
+                yield from added(kind)
 
     return run
 
@@ -112,97 +113,94 @@ class Lookup:
         return found
 
 
-@dataclass
-class _Level:
-    """Contexts of one length: their bytes' counts, and what the next longer context leaves."""
-
-    runs: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    total: np.ndarray
-    kinds: np.ndarray
-    shorter: np.ndarray
+class ContextTrie:
+    """Byte counts after each context of up to ``order`` bytes, as one stored table for each length.
 
+    A table has a row for each context: context, total, kinds (distinct next bytes), counts (by
+    next byte) and shorter (how often those bytes follow the context without its first byte).
+    """
 
-class ContextTrie:
-    """Byte counts after each context of up to ``order`` bytes."""
-
-    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]):
-        """``tables`` has, for the longest contexts first, sorted runs of a context and its next byte, and their counts."""
-        self.order, self.levels = len(tables) - 1, []
-        order = self.order
-        for runs, n in tables:
-            contexts, first = np.unique(runs >> np.uint64(8), return_index=True)
-            total = np.add.reduceat(n, first) if len(first) else n
-            kinds = np.diff(np.append(first, len(runs)))
-            self.levels.append(_Level(runs, n, contexts, total, kinds, np.zeros(len(contexts), np.int64)))
-        for k, (long, short) in enumerate(zip(self.levels[:-1], self.levels[1:], strict=True)):
-            mask = np.uint64((1 << 8 * (order - k)) - 1)
-            n = short.counts[np.searchsorted(short.runs, long.runs & mask)] if len(long.runs) else long.counts
-            long.shorter = np.add.reduceat(n, np.cumsum(long.kinds) - long.kinds) if len(long.kinds) else n
-        top = self.levels[0]
-        self.lookup = Lookup(top.runs)
-        self.top = np.append(np.log10(top.counts / np.repeat(top.total + top.kinds, top.kinds)), 0)
-
-    def log10_probability(self, runs: np.ndarray) -> np.ndarray:
-        """Of the last byte of each run after the bytes before it."""
-        at = self.lookup.find(runs)
-        result = self.top[at]
-        rare = np.flatnonzero(at < 0)
-        if len(rare):
-            distinct, back = np.unique(runs[rare], return_inverse=True)
-            result[rare] = self._escaped(distinct)[back]
-        return result
-
-    def _escaped(self, runs: np.ndarray) -> np.ndarray:
-        result, open_ = np.zeros(len(runs)), np.ones(len(runs), bool)
-        out_total, out_kinds = np.zeros(len(runs), np.int64), np.zeros(len(runs), np.int64)
+    def __init__(self, runs: DataFrame, order: int):
+        """``runs`` has key (``order`` bytes of context and the next byte) and n (its count)."""
+        self.order, self.levels = order, []
+        shorter = None
+        for k in range(order + 1):
+            own = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")
+            rows = runs if k == order else stored(runs.groupBy(own).agg(F.sum("n").alias("n")), "runs")
+            both = rows.withColumn("m", F.lit(0))
+            if shorter is not None:
+                low = shorter.select(F.col("key").alias("low"), F.col("n").alias("m"))
+                both = rows.join(low, F.col("key").bitwiseAND(F.lit((1 << 8 * k) - 1)) == F.col("low"))
+            counts = F.map_from_entries(F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)).cast("int"), "n")))
+            level = both.groupBy(F.shiftright("key", 8).alias("context")).agg(
+                F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("m").alias("shorter"), counts.alias("counts")
+            )
+            self.levels.insert(0, stored(level, "contexts"))
+            shorter = rows
+
+    def frequent(self, runs: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The runs with a count of ``least`` or more, and the log10 probability of their last bytes."""
+        contexts = self.levels[0].select("context", "total", "kinds")
+        rows = runs.where(F.col("n") >= least).join(contexts, F.shiftright("key", 8) == F.col("context"))
+        rows = rows.select("key", F.log10(F.col("n") / (F.col("total") + F.col("kinds"))).alias("score")).toArrow()
+        return rows["key"].to_numpy().view(np.uint64), rows["score"].to_numpy()
+
+    def priced(self, keys: DataFrame) -> DataFrame:
+        """Add ``score``, the log10 probability of the last byte of each ``key`` after the bytes before it."""
+        none = F.lit(0).cast("long")
+        rows = keys.withColumns({"score": F.lit(0.0), "open": F.lit(True), "out_total": none, "out_kinds": none})
+        byte = F.col("key").bitwiseAND(F.lit(255)).cast("int")
         for k, level in enumerate(self.levels):
-            own = runs & np.uint64((1 << 8 * (self.order - k + 1)) - 1)
-            if not len(level.runs):
-                continue
-            context = np.minimum(np.searchsorted(level.contexts, own >> np.uint64(8)), len(level.contexts) - 1)
-            known = open_ & (level.contexts[context] == own >> np.uint64(8))
-            total, kinds = level.total[context] - out_total, level.kinds[context] - out_kinds
-            at = np.minimum(np.searchsorted(level.runs, own), len(level.runs) - 1)
-            hit = known & (level.runs[at] == own)
-            result[hit] += np.log10(level.counts[at[hit]] / (total[hit] + kinds[hit]))
-            escape = known & ~hit & (kinds > 0)
-            result[escape] += np.log10(kinds[escape] / (total[escape] + kinds[escape]))
-            open_ &= ~hit
-            # What this context offers is left out of the next shorter one.
-            out_total = np.where(known, level.shorter[context], 0)
-            out_kinds = np.where(known, level.kinds[context], 0)
-        result[open_] -= np.log10(256 - out_kinds[open_])
-        return result
-
-
-def _scored(trie, frequent):
+            context = F.shiftright(F.col("key").bitwiseAND(F.lit((1 << 8 * (self.order - k + 1)) - 1)), 8)
+            rows = rows.join(level, context == F.col("context"), "left")
+            known = F.col("open") & F.col("context").isNotNull()
+            n = F.try_element_at("counts", byte)
+            kinds = F.col("kinds") - F.col("out_kinds")
+            total = F.col("total") - F.col("out_total") + kinds
+            price = F.when(known & n.isNotNull(), F.log10(n / total)).when(known & (kinds > 0), F.log10(kinds / total)).otherwise(0.0)
+            rows = rows.select(
+                *keys.columns, (F.col("score") + price).alias("score"), (F.col("open") & ~(known & n.isNotNull())).alias("open"),
+                # What this context offers is left out of the next shorter one.
+                F.when(known, F.col("shorter")).otherwise(0).alias("out_total"), F.when(known, F.col("kinds")).otherwise(0).alias("out_kinds"),
+            )
+        left = F.when(F.col("open"), F.log10(256 - F.col("out_kinds"))).otherwise(0.0)
+        return rows.select(*keys.columns, (F.col("score") - left).alias("score"))
+
+
+def _lists(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The values between neighbouring edges, as one list each."""
+    return pa.LargeListArray.from_arrays(edges.astype(np.int64), pa.array(values.view(np.int64))).cast(pa.list_(pa.int64()))
+
+
+def _scored(frequent_runs, frequent_words, order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (lookup, counts) = trie.value, frequent.value
-        logs = np.append(np.log10(counts + 1.0), 0)
+        (run_lookup, prices), (word_lookup, counts) = frequent_runs.value, frequent_words.value
+        # A key that is not found has position -1, and the value there is 0.
+        prices, logs = np.append(prices, 0), np.append(np.log10(counts + 1.0), 0)
         for batch in batches:
-            scores, n_words, n_known, known_logs, rare = [], [], [], [], []
+            scores, n_words, n_known, known_logs, rare, runs_left = [], [], [], [], [], []
             for _, data, bounds in blocks(batch["text"]):
-                runs, ends = _runs(data, bounds, model.order)
-                scores.append(np.add.reduceat(model.log10_probability(runs), ends[:-1]))
+                runs, ends = _runs(data, bounds, order)
+                at = run_lookup.find(runs)
+                scores.append(np.add.reduceat(prices[at], ends[:-1]))
+                left = np.flatnonzero(at < 0)
+                runs_left.append(_lists(runs[left], np.searchsorted(left, ends)))
             for found in words(batch["text"]):
-                at = lookup.find(found.hashes)
+                at = word_lookup.find(found.hashes)
                 edges = found.bounds
                 n_words.append(np.diff(edges))
                 n_known.append(np.diff(np.concatenate([[0], np.cumsum(at >= 0)])[edges]))
                 known_logs.append(np.diff(np.concatenate([[0], np.cumsum(logs[at])])[edges]))
                 left = np.flatnonzero(at < 0)
-                cuts = np.searchsorted(left, edges).astype(np.int32)
-                rare.append(pa.ListArray.from_arrays(cuts, pa.array(found.hashes[left].view(np.int64))))
+                rare.append(_lists(found.hashes[left], np.searchsorted(left, edges)))
             columns = [np.concatenate([*x, []]) for x in (scores, n_words, n_known, known_logs)]
+            lists = [pa.concat_arrays(x) if x else pa.array([], pa.list_(pa.int64())) for x in (rare, runs_left)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"], pa.array(columns[0]), pa.array(columns[1].astype(np.int64)),
-                    pa.array(columns[2].astype(np.int64)), pa.array(columns[3]),
-                    pa.concat_arrays(rare) if rare else pa.array([], pa.list_(pa.int64())),
+                    pa.array(columns[2].astype(np.int64)), pa.array(columns[3]), *lists,
                 ],
-                ["doc_id", "score", "n_words", "n_known", "known_logs", "rare"],
+                ["doc_id", "score", "n_words", "n_known", "known_logs", "rare", "runs"],
             )
 
     return run
@@ -224,25 +222,23 @@ def text_scores(docs: DataFrame, training: DataFrame, order: int = ORDER, most_r
     kinds, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     kinds, total = kinds + bool(texts), total + texts  # the end of a text is a token as well
 
-    # Runs rarer than the trie can hold still count in shorter contexts.
-    least = _least_count(runs, most_runs)
-    tables = []
-    for k in range(order, -1, -1):
-        own = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")
-        table = runs.groupBy(own).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow().sort_by("key")
-        tables.append((table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()))
-    trie = ContextTrie(tables)
-
+    trie = ContextTrie(runs, order)
+    keys, prices = trie.frequent(runs, _least_count(runs, most_runs))
     frequent = vocabulary.where(F.col("n") >= _least_count(vocabulary, FREQUENT_WORDS)).toArrow()
     frequent = (Lookup(frequent["key"].to_numpy().view(np.uint64)), frequent["n"].to_numpy())
     send = spark.sparkContext.broadcast
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _scored(send(trie), send(frequent)),
-        "doc_id long, score double, n_words long, n_known long, known_logs double, rare array<long>",
+        _scored(send((Lookup(keys), prices)), send(frequent), order),
+        "doc_id long, score double, n_words long, n_known long, known_logs double, rare array<long>, runs array<long>",
     )
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key")
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
+    # Each of the other byte runs is priced once, however many texts have it.
+    left = stored(scored.select("row", F.explode("runs").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times")), "missed")
+    priced = trie.priced(left.select("key").distinct())
+    left = left.join(priced.withColumnRenamed("score", "price"), "key").groupBy("row").agg(F.sum(F.col("times") * F.col("price")).alias("price"))
+    scored = scored.drop("rare", "runs").join(left, "row", "left").withColumn("score", F.col("score") + F.coalesce("price", F.lit(0.0)))
     n_tokens = F.col("n_words") + 1
     logs = F.col("known_logs") + F.coalesce("logs", F.lit(0.0)) + F.lit(float(np.log10(texts + 1)))
     return scored.join(rare, "row", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -82,7 +83,7 @@ def test_benchmark_passages_are_found_where_they_stand(spark):
     ]
     items = spark.createDataFrame([(7, " ".join(passage)), (8, None), (9, "")], "item_id long, text string")
     df = odd_rows(spark, texts)
-    found = {r.doc_id: r.items for r in df.select("doc_id", decontamination.benchmark_items(items).alias("items")).collect()}
+    found = {r.doc_id: r.items for r in decontamination.with_benchmark_items(df, items, "items").collect()}
     assert found[0] == found[1] == [7]
     assert found[3] == found[4] == found[100] == found[101] == []
     clean = decontamination.without_benchmarks(df, items)
@@ -90,6 +91,30 @@ def test_benchmark_passages_are_found_where_they_stand(spark):
     assert decontamination.without_benchmarks(df, items.limit(0)).count() == df.count()
 
 
+def test_passages_just_above_the_least_similarity_are_found(spark, monkeypatch):
+    # Made-up benchmark texts, and documents with one run of their words replaced by others.
+    pick, items, texts, want = random.Random(4), [], [], []
+    for k in range(400):
+        n = pick.choice([15, 30, 60, 100, 200, 400])
+        passage = prose(1000 + k, n)
+        items.append((k, " ".join(passage)))
+        size = n - 4
+        most = int(size * 0.2 / 1.8)
+        at = pick.choice([0, n - most, pick.randrange(n - most + 1)])
+        # A run inside the passage takes more shingles with it than one at its end.
+        changed = most if at in (0, n - most) else max(most - 4, 0)
+        own = passage[:at] + prose(5000 + k, changed) + passage[at + changed :]
+        a, b = ([tuple(x[i : i + 5]) for i in range(size)] for x in (passage, own))
+        assert len(set(a) & set(b)) >= 0.8 * len(set(a) | set(b))
+        texts.append(" ".join(prose(9000 + k, pick.randrange(50)) + own + prose(20_000 + k, pick.randrange(50))))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    once = {r.doc_id: r.item_ids for r in decontamination.with_benchmark_items(docs, benchmark).collect()}
+    assert sum(once[k] == [k] for k in once) >= 0.99 * len(once)
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 100_000)
+    assert {r.doc_id: r.item_ids for r in decontamination.with_benchmark_items(docs, benchmark).collect()} == once
+
+
 def test_block_index_finds_all_fingerprints_within_the_radius():
     some = np.random.default_rng(1)
     prints = some.integers(0, 1 << 63, 300, dtype=np.uint64)
@@ -147,6 +172,31 @@ def test_common_lines_are_a_share_of_the_host_whatever_its_size(spark):
         assert kept["small", k] == kept["large", k] == [k % 10 != 0]
 
 
+def test_common_lines_are_taken_out_of_texts(spark):
+    footer = "All Rights  reserved by nobody"
+    texts = [f"own line {k}\n{footer if k % 2 else footer.upper()}\n\nlast {k}" for k in range(30)] + ["alone", footer]
+    docs = odd_rows(spark, texts)
+    # The first text stands in three rows, which is below this limit.
+    clean = line_frequency.without_common_lines(docs, line_limit=5)
+    assert clean.columns == docs.columns
+    got = {(r.doc_id, r.text) for r in clean.collect()}
+    want = {(k, f"own line {k}\n\nlast {k}") for k in range(30)} | {(30, "alone"), (31, "")}
+    assert got == want | {(100, None), (101, ""), (102, " \n\t"), (None, "own line 0\n\nlast 0")}
+    assert line_frequency.without_common_lines(docs.limit(0)).count() == line_frequency.quality(docs.limit(0)).count() == 0
+
+
+def test_quality_measures_equal_plain_counts(spark):
+    pick = random.Random(8)
+    parts = ["word", "é中", "#", "$x|", "\n", "\n\n", " ", "\t", "a b", "a b", "\x1c", "<b>"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(200)]
+    rows = line_frequency.quality(spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, source string"))
+    for r in rows.collect():
+        found = re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id])
+        lines = [x for x in texts[r.doc_id].split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        want = (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", texts[r.doc_id])), len(lines) - len(set(lines)))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines) == want
+
+
 def test_toxicity_is_learnt_from_positive_examples(spark):
     # Made-up texts; "grobhap" with any ending stands for an insult.
     pick = random.Random(3)

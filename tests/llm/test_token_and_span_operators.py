@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+import random
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -60,6 +65,18 @@ def test_archive_round_trip_resolves_revisits(spark):
     assert {k: v.refers_to for k, v in got.items() if v.record_type == "revisit"} == {1: 2, None: 2}
 
 
+def test_archive_dates_are_in_utc(spark):
+    folder, before = new_folder(spark, "test-dates"), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        web_archive.write_archive(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    lines = [r.value for r in spark.read.text(folder).collect() if r.value.startswith("WARC-Date: ")]
+    written = dt.datetime.strptime(lines[0].strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ")
+    assert abs(dt.datetime.now(dt.UTC).replace(tzinfo=None) - written) < dt.timedelta(minutes=10)
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Made-up personal data.
     texts = [
@@ -82,15 +99,31 @@ def test_personal_data_is_found_and_masked(spark):
 def test_byte_model_gives_probabilities_that_add_up(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["abracadabra", "abra", "cad", "", None])], "doc_id long, text string")
     counts = docs.select("text").mapInArrow(compression_model._counted(2), "kind byte, key long, n long")
-    runs = counts.where("kind = 1").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-    tables = []
-    for k in (2, 1, 0):
-        own = runs.assign(key=runs.key & ((1 << 8 * (k + 1)) - 1)).groupby("key").n.sum()
-        tables.append((own.index.to_numpy().astype(np.uint64), own.to_numpy()))
-    trie = compression_model.ContextTrie(tables)
-    for context in (b"ab", b"br", b"zz", b"za", b"\xff\xff"):
-        every = (int.from_bytes(context) << 8) + np.arange(256)
-        assert abs((10 ** trie.log10_probability(every.astype(np.uint64))).sum() - 1) < 1e-9
+    trie = compression_model.ContextTrie(counts.where("kind = 1").groupBy("key").agg(F.sum("n").alias("n")), 2)
+    contexts = (b"ab", b"br", b"zz", b"za", b"\xff\xff")
+    keys = [((int.from_bytes(context) << 8) + byte, context) for context in contexts for byte in range(256)]
+    priced = trie.priced(spark.createDataFrame(keys, "key long, name binary"))
+    for row in priced.groupBy("name").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect():
+        assert abs(row.p - 1) < 1e-9
     scored = {r.doc_id: r for r in compression_model.text_scores(docs, docs, order=2).collect()}
     assert scored[3].score == scored[4].score < 0 and scored[0].n_tokens == 2
     assert compression_model.text_scores(docs, docs.limit(0), order=2).count() == 5
+    assert compression_model.text_scores(docs.limit(0), docs).count() == 0
+
+
+def test_scores_do_not_depend_on_what_the_tasks_hold(spark):
+    # Made-up words; some texts are not learnt from.
+    pick = random.Random(1)
+    vocabulary = ["".join(pick.choices("abcdeé", k=pick.randint(1, 7))) for _ in range(60)]
+    texts = [" ".join(pick.choices(vocabulary, k=pick.randint(0, 80))) for _ in range(60)] + ["zzz \U0001f600 new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = docs.where("doc_id % 3 > 0 and doc_id < 60")
+    every, few = ({r.doc_id: r for r in compression_model.text_scores(docs, training, most_runs=n).collect()} for n in (10**6, 50))
+    counts = Counter(w for k, t in enumerate(texts[:60]) if k % 3 for w in [*t.lower().split(), None])
+    n, v = sum(counts.values()), len(counts)
+    for k, text in enumerate(texts):
+        assert abs(every[k].score - few[k].score) < 1e-9 * abs(every[k].score)
+        tokens = [*text.lower().split(), None]
+        base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in tokens)
+        assert abs(every[k].base_score - base) < 1e-9 * abs(base)
+        assert (every[k].n_tokens, every[k].n_known, every[k].train_tokens) == (len(tokens), sum(w in counts for w in tokens), n)
