@@ -62,8 +62,10 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     # its count in a few rows.
     copies = sizes.withColumn("part", F.spark_partition_id()).groupBy("text_digest", "n_bytes", "part")
     rows = stored(copies.agg(F.collect_list(F.struct("doc_id")).alias("docs")), "digests")
-    misses = texts.select("text_digest", "text").join(_known(spark, cache, digest), "text_digest", "left_anti")
-    misses.dropDuplicates(["text_digest"]).mapInArrow(_counts(tokenizer, digest), CACHE_SCHEMA).write.mode(
+    # Each task first drops its own copies, so a frequent text is not gathered in one.
+    distinct = texts.select("text_digest", "text").dropDuplicates(["text_digest"])
+    misses = distinct.join(_known(spark, cache, digest), "text_digest", "left_anti")
+    misses.mapInArrow(_counts(tokenizer, digest), CACHE_SCHEMA).write.mode(
         "append"
     ).parquet(cache)
     counts = _known(spark, cache, digest).groupBy("text_digest").agg(F.max("n_tokens").alias("n_tokens"))
