@@ -8,6 +8,7 @@ trusted, and the votes so weighted train a classifier of spans that decides.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from buyerlens.functions.stopwords import ENGLISH_STOP_WORDS
 from buyerlens.llm.tables import read, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,21 +31,54 @@ STRICT = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Addresses with the signs spelt out, and phone numbers without a country code.
+_AT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT) )"
+_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) )"
 LOOSE = {
-    "email": _LOCAL + r" ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]++(?: ?[\[(](?:dot|DOT)[\])] ?[A-Za-z0-9-]++)++(?![A-Za-z0-9._%+@-])",
+    "email": _LOCAL + _AT + r"[A-Za-z0-9-]++(?:" + _DOT + r"[A-Za-z0-9-]++)++(?![A-Za-z0-9._%+@-])",
     "phone": r"(?<![0-9+().-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|[ .-][0-9])",
 }
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Top-level domains and address parts that personal addresses often have.
-KNOWN_DOMAINS = "com net org edu gov io de fr es uk eu example"
-#: Area codes with these first digits, and these whole ones, belong to no person.
-NO_AREA = r"^[^0-9]*(?:[01]|800|888|877|866|900)"
-#: Words before a span that speak for personal data, and those that speak against it.
-FOR = r"(?i)(?:mail|contact|write|reach|phone|tel|call|fax|mobile|cell)\W*(?:\w+\W+)?$"
-AGAINST = r"(?i)(?:isbn|issn|order|invoice|version|serial|part|no|item|ref)\W*$"
+#: Endings of addresses, beside the two letters of a country.
+ENDINGS = "com net org edu gov mil int info biz name pro dev app xyz online example"
+#: Providers of personal mailboxes.
+PROVIDERS = "gmail googlemail yahoo ymail hotmail outlook live msn aol icloud protonmail proton gmx zoho fastmail mail yandex"
+#: Given names that are frequent in English.
+GIVEN_NAMES = """
+    aaron adam alan albert alex alice amanda amy andrea andrew angela ann anna anne anthony barbara ben benjamin betty bob
+    brandon brenda brian bruce carl carol caroline catherine charles chris christina christine christopher cynthia dan daniel
+    david deborah dennis diana diane donald donna dorothy douglas edward elizabeth emily emma eric evelyn frank gary george
+    gerald grace greg gregory hannah harold heather helen henry jack jacob james jane janet jason jean jeff jeffrey jennifer
+    jerry jessica jim joan joe john jonathan jose joseph joshua joyce juan judith judy julia julie justin karen kate katherine
+    keith kelly kenneth kevin kim larry laura lauren lisa louis margaret maria marie mark martha martin mary matthew megan
+    melissa michael michelle mike nancy nathan nicholas nicole olivia pamela patricia patrick paul peter philip rachel ralph
+    raymond rebecca richard robert roger ronald rose ruth ryan samantha samuel sandra sara sarah scott sharon sophia stephanie
+    stephen steve steven susan teresa theresa thomas tim timothy tom tyler victoria virginia walter wayne william zachary
+"""
+#: Words before "at" that announce a site rather than name a mailbox, beside English stop words.
+NO_MAILBOX = "available online hosted live found look looking website site page shop store stay meet arrive"
+#: Area codes of large cities in the United States and Canada.
+CITY_CODES = """
+    202 204 206 210 212 213 214 215 216 219 267 281 303 305 310 312 313 314 317 321 323 346 347 402 403 404 405 407 408 410
+    412 414 415 416 424 437 438 443 469 470 480 502 503 504 505 510 512 513 514 520 559 587 602 604 612 613 614 615 617 619
+    623 628 646 647 667 678 682 702 704 713 718 720 737 770 773 778 780 786 808 813 816 817 818 832 857 858 872 901 904 916
+    917 919 929 971 972 980 984
+"""
+#: No person has a number with these area codes: free and paid services, short service numbers, unused codes.
+NO_AREA = r"^\(?(?:[01]|8(?:00|22|33|44|55|66|77|88)|900|[2-9]11|[2-9]9[0-9]|37[0-9]|96[0-9])"
+#: Words before a span that speak for personal data, and those that speak against it; the nearest one counts.
+FOR = "mail email contact write reach phone telephone tel call ring text fax mobile cell whatsapp"
+AGAINST = "isbn issn order invoice version serial part item ref reference sku model ticket tracking batch lot code patent"
+
+#: How often the labelers (format, lists, context) are taken to be right before any text is seen: about
+#: personal data, and about other spans.
+FIRST_TRUST = ((0.8, 0.7), (0.8, 0.6), (0.9, 0.9))
+#: The first trust counts as much as so many votes for each candidate, so it weighs alike in any number of texts.
+TRUST_SHARE = 1.0
+#: The word before a span is known to the classifier by one of so many numbers.
+WORD_NUMBERS = 1024
 
-_CONTEXT = 24
+_CONTEXT = 40
 
 
 def _pattern(kind: str) -> str:
@@ -111,95 +146,126 @@ def _is_loose(span: Column) -> Column:
     )
 
 
+def _words(listed: str) -> Column:
+    return F.lit(listed.split())
+
+
 def _votes(span: Column) -> Column:
-    """One character per labeler: 1 for personal data, 0 against it, - for no opinion."""
-    kind, match, before = span["kind"], span["match"], span["before"]
-    ending = F.lower(F.regexp_extract(match, "([A-Za-z0-9-]+)[^A-Za-z0-9-]*$", 1))
-    by_format = F.when(kind == "email", F.length(match).between(6, 80)).otherwise(F.length(_digits(span)).between(9, 19))
-    by_list = F.when(kind == "email", F.array_contains(F.lit(KNOWN_DOMAINS.split()), ending)).when(
-        (kind == "phone") & match.rlike(NO_AREA), False
+    """One character per labeler: 1 for personal data, 0 against it, - for no opinion.
+
+    The format of a strict span is given, so the first labeler has no opinion on it.
+    """
+    kind, match = span["kind"], span["match"]
+    mailbox = F.lower(F.regexp_extract(match, "^[A-Za-z0-9]*", 0))
+    provider = F.lower(F.regexp_extract(match, "([A-Za-z0-9-]+)[^A-Za-z0-9-]+(?:(?:dot|DOT)[^A-Za-z0-9-]+)?[A-Za-z0-9-]+$", 1))
+    ending = F.lower(F.regexp_extract(match, "[A-Za-z0-9-]+$", 0))
+    by_format = (
+        F.when(match.rlike(r"[\[(]"), True)
+        .when((kind == "phone") & ~match.rlike(r"^[2-9][0-9]{2}([ .-])[2-9][0-9]{2}\1[0-9]{4}$"), False)
+    )
+    no_address = ~(ending.rlike("^[a-z]{2}$") | F.array_contains(_words(ENDINGS), ending)) | F.array_contains(
+        F.lit([*ENGLISH_STOP_WORDS, *NO_MAILBOX.split()]), mailbox
+    )
+    someone = F.array_contains(_words(GIVEN_NAMES), mailbox) | F.array_contains(_words(PROVIDERS), provider)
+    by_list = (
+        F.when((kind == "email") & no_address, False)
+        .when((kind == "email") & someone, True)
+        .when((kind == "phone") & match.rlike(NO_AREA), False)
+        .when((kind == "phone") & F.array_contains(_words(CITY_CODES), F.regexp_extract(match, "^[(]?([0-9]{3})", 1)), True)
     )
-    by_context = F.when(before.rlike(FOR), True).when(before.rlike(AGAINST), False)
+    cue = F.regexp_extract(F.lower(span["before"]), rf"(?s)^.*\b({'|'.join((FOR + ' ' + AGAINST).split())})\b", 1)
+    by_context = F.when(cue != "", F.array_contains(_words(FOR), cue))
     vote = [F.coalesce(v.cast("int").cast("string"), F.lit("-")) for v in (by_format, by_list, by_context)]
-    return F.concat(*vote)
+    return F.when(is_strict(span), F.concat(F.lit("-"), *vote[1:])).otherwise(F.concat(*vote))
 
 
 def _traits(span: Column) -> Column:
-    """What the classifier sees of a span; each trait has a few values."""
-    first = F.regexp_replace(F.regexp_replace(F.left(span["match"], F.lit(1)), "[0-9]", "9"), r"[^9(+]", "a")
+    """What the classifier sees of a span of a looser pattern; each trait has a bounded number of values."""
+    signs = F.when(span["kind"] == "phone", F.regexp_replace(span["match"], "[0-9]", "")).otherwise(
+        F.regexp_extract(span["match"], r"[ \[(]+", 0)
+    )
+    word = F.lower(F.regexp_extract(span["before"], r"(\w+)\W*$", 1))
     traits = {
-        "digits": F.least(F.length(_digits(span)), F.lit(20)).cast("string"),
-        "first": first,
+        "all": F.lit(""),
         "votes": _votes(span),
-        "sign": F.regexp_extract(span["before"], r"([:=(<]) ?$", 1),
+        "signs": signs,
+        "word": F.pmod(F.xxhash64(word), F.lit(WORD_NUMBERS)).cast("string"),
     }
     return F.array(*(F.concat(span["kind"], F.lit(f" {name} "), value) for name, value in traits.items()))
 
 
-def reliabilities(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:
-    """Probability of personal data for each pattern of votes, from how often each pattern occurs.
+def reliabilities(open_votes: dict[str, int], sure_votes: dict[str, int], rounds: int = 50) -> dict[str, float]:
+    """Probability of personal data for each pattern of votes in ``open_votes``, by expectation-maximisation.
 
-    Each labeler has one chance to be right about personal data and one about other spans;
-    both start at 0.8, and ten made-up votes keep them from certainty.
+    Both arguments say how often each pattern occurs, ``sure_votes`` among spans that are personal
+    data for certain.  Each labeler has one chance to be right about personal data and one about
+    other spans.  They start at FIRST_TRUST, and a labeler never comes to speak against its own votes.
     """
-    total, prior = sum(patterns.values()), 0.5
-    right = [[0.8, 0.8] for _ in next(iter(patterns), "")]
+    total, prior = sum(open_votes.values()), 0.5
+    trust = TRUST_SHARE * total
+    right = [list(x) for x in FIRST_TRUST]
     chance: dict[str, float] = {}
     for _ in range(rounds):
-        for votes in patterns:
+        for votes in open_votes:
             yes, no = prior, 1 - prior
             for vote, (about_yes, about_no) in zip(votes, right, strict=True):
                 if vote != "-":
                     yes *= about_yes if vote == "1" else 1 - about_yes
                     no *= 1 - about_no if vote == "1" else about_no
             chance[votes] = yes / (yes + no)
-        prior = (1 + sum(n * chance[v] for v, n in patterns.items())) / (2 + total)
-        for k, own in enumerate(right):
-            for i, truth in enumerate("10"):
-                weights = [
-                    (v[k], n * (chance[v] if truth == "1" else 1 - chance[v])) for v, n in patterns.items() if v[k] != "-"
-                ]
-                own[i] = (8 + sum(w for vote, w in weights if vote == truth)) / (10 + sum(w for _, w in weights))
+        prior = (trust / 2 + sum(n * chance[v] for v, n in open_votes.items())) / (trust + total)
+        personal = [(v, n * chance[v]) for v, n in open_votes.items()] + list(sure_votes.items())
+        other = [(v, n * (1 - chance[v])) for v, n in open_votes.items()]
+        for k, first in enumerate(FIRST_TRUST):
+            for side, (truth, spans) in enumerate((("1", personal), ("0", other))):
+                agreed = sum(n for v, n in spans if v[k] == truth)
+                voted = sum(n for v, n in spans if v[k] != "-")
+                right[k][side] = (trust * first[side] + agreed) / (trust + voted)
+            right[k][1] = max(right[k][1], 1 - right[k][0])
     return chance
 
 
 @dataclass
 class SpanClassifier:
-    """Naive Bayes over the traits of a span: the odds of personal data at large, and the factor of each trait."""
+    """Naive Bayes over the traits of a span: the factor by which each trait changes the odds of personal data."""
 
-    at_large: float
     factors: dict[str, float]
 
     def accepts(self, span: Column) -> Column:
         """Strict spans always count; spans of the looser patterns by their odds."""
         if not self.factors:
             return is_strict(span)
-        factors = F.create_map(*(F.lit(x) for pair in self.factors.items() for x in pair))
-        odds = F.aggregate(
-            _traits(span), F.lit(self.at_large), lambda o, t: o * F.coalesce(F.element_at(factors, t), F.lit(1.0))
-        )
+        factors = F.from_json(F.lit(json.dumps(self.factors)), "map<string,double>")
+        odds = F.aggregate(_traits(span), F.lit(1.0), lambda o, t: o * F.coalesce(F.element_at(factors, t), F.lit(1.0)))
         return is_strict(span) | (_is_loose(span) & (odds > 1))
 
 
 def train(spans: DataFrame) -> SpanClassifier:
-    """Learn from candidate spans (column span) without labels; there are few patterns of votes and few traits."""
+    """Learn from candidate spans (column span) without labels.
+
+    Only counts reach the driver: there are few patterns of votes, and a bounded number of traits.
+    """
     span = F.col("span")
     spans = spans.where(span.isNotNull()).where(is_strict(span) | _is_loose(span))
-    groups = spans.select(_votes(span).alias("votes"), F.explode(_traits(span)).alias("trait"))
-    groups = groups.groupBy("votes", "trait").count().collect()
-    patterns: dict[str, int] = defaultdict(int)
-    for votes, trait, n in groups:
-        if trait.split()[1] == "votes":
-            patterns[votes] += n
-    chance = reliabilities(patterns)
-    yes: dict[str, float] = defaultdict(lambda: 0.5)
-    no: dict[str, float] = defaultdict(lambda: 0.5)
-    for votes, trait, n in groups:
-        yes[trait] += n * chance[votes]
-        no[trait] += n * (1 - chance[votes])
-    all_yes = 1 + sum(n * chance[v] for v, n in patterns.items())
-    all_no = 1 + sum(n * (1 - chance[v]) for v, n in patterns.items())
-    return SpanClassifier(all_yes / all_no, {t: (yes[t] / all_yes) / (no[t] / all_no) for t in yes})
+    traits = F.when(is_strict(span), F.array(F.lit(""))).otherwise(_traits(span))
+    groups = spans.where(span["kind"].isin(*LOOSE)).select(span["kind"].alias("kind"), _votes(span).alias("votes"), F.explode(traits).alias("trait"))
+    groups = groups.groupBy("kind", "votes", "trait").count().collect()
+    factors: dict[str, float] = {}
+    for kind in LOOSE:
+        own = [(votes, trait, n) for k, votes, trait, n in groups if k == kind]
+        open_votes = {votes: n for votes, trait, n in own if trait == f"{kind} all "}
+        if not open_votes:
+            continue
+        chance = reliabilities(open_votes, {votes: n for votes, trait, n in own if not trait})
+        yes: dict[str, float] = defaultdict(lambda: 0.5)
+        no: dict[str, float] = defaultdict(lambda: 0.5)
+        for votes, trait, n in own:
+            if trait:
+                yes[trait] += n * chance[votes]
+                no[trait] += n * (1 - chance[votes])
+        at_large = yes[f"{kind} all "] / no[f"{kind} all "]
+        factors |= {trait: yes[trait] / no[trait] / at_large for trait in yes} | {f"{kind} all ": at_large}
+    return SpanClassifier(factors)
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
