@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from buyerlens.llm.tables import new_folder, read, stored
 
-#: A file of the archive holds at most so many records, so that one task can read it.
-RECORDS_PER_FILE = 5_000
+#: A file of the archive holds at most so many records and about so many bytes of payload, so that one task can read it.
+RECORDS_PER_FILE = 4_096
+BYTES_PER_FILE = 1 << 30
 #: Payloads under so many bytes are stored each time.
 LEAST_SHARED_BYTES = 1_000
 
@@ -27,19 +28,42 @@ _RECORD_SCHEMA = (
 )
 
 
-def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED_BYTES) -> None:
+def size_classes(largest: int, records: int = RECORDS_PER_FILE, file_bytes: int = BYTES_PER_FILE) -> list[tuple[int, int]]:
+    """Most bytes of a payload and most records in a file, for each class of payloads up to ``largest`` bytes.
+
+    Records times bytes stay within ``file_bytes``; only a payload larger than that fills a file alone.
+    """
+    classes = [(file_bytes // records, records)]
+    while classes[-1][0] < largest:
+        records = max(1, records // 16)
+        classes.append((file_bytes // records if records > 1 else max(largest, file_bytes), records))
+    return classes
+
+
+def write_archive(
+    pages: DataFrame,
+    folder: str,
+    least_bytes: int = LEAST_SHARED_BYTES,
+    records_per_file: int = RECORDS_PER_FILE,
+    bytes_per_file: int = BYTES_PER_FILE,
+) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to gzip-compressed WARC files.
 
     A null html is an empty payload.  Rows that repeat the largest page_id of a payload are
     all responses; a payload whose pages have no id at all is stored each time.
+
+    Large payloads go to files of fewer records.  They are written after the others, in one
+    more pass over the pages for each class of sizes that occurs.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"),
         F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"),
     )
-    heads = stored(pages.where(F.col("bytes") >= least_bytes).select("digest", "page_id"), "headers")
-    shared = heads.groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
+    small = min(least_bytes, bytes_per_file // records_per_file)
+    heads = stored(pages.where(F.col("bytes") >= small).select("digest", "page_id", "bytes"), "headers")
+    largest = heads.agg(F.max("bytes")).first()[0] or 0
+    shared = heads.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
     # Stored, the list has a known size: while it is small, it goes to the pages, which stay where they are.
     shared = stored(shared.where("n > 1 and first is not null").select("digest", "first"), "shared")
     rows = pages.join(shared, "digest", "left")
@@ -71,9 +95,14 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         named("Content-Length", F.octet_length("http")), F.lit("\r\n"), "http",
     )
-    # Two line breaks end a record, so the text writer's line separator completes it.
-    writer = rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
+    above = -1
+    for up_to, records in size_classes(largest, records_per_file, bytes_per_file):
+        own = F.col("bytes").between(above + 1, up_to)
+        if above < 0 or not heads.where(own).isEmpty():
+            # Two line breaks end a record, so the text writer's line separator completes it.
+            writer = rows.where(own).select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
+            writer.option("maxRecordsPerFile", records).option("compression", "gzip").mode("error" if above < 0 else "append").text(folder)
+        above = up_to
 
 
 def _headers(stream) -> dict[str, str]:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -65,6 +68,28 @@ def test_archive_round_trip_resolves_revisits(spark):
     assert {k: v.refers_to for k, v in got.items() if v.record_type == "revisit"} == {1: 2, None: 2}
 
 
+def test_archive_files_are_limited_by_bytes(spark):
+    # Made-up pages of many sizes; payloads of over 100 bytes leave the files of 40 records.
+    pages = [(k, "u", chr(97 + k % 26) * (k * k)) for k in range(120)]
+    folder = new_folder(spark, "test-sizes")
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    web_archive.write_archive(df, folder, records_per_file=40, bytes_per_file=4000)
+    got = web_archive.read_archive(spark, folder).collect()
+    assert {r.page_id: (r.payload_bytes, r.payload_digest) for r in got} == {
+        k: (len(html), hashlib.sha1(html.encode()).hexdigest()) for k, _, html in pages
+    }
+    files = spark.read.format("binaryFile").load(folder).select("content").collect()
+    sizes = [[int(n) for n in re.findall(rb"\r\n\r\nHTTP.*?Content-Length: (\d+)", gzip.decompress(f.content), re.S)] for f in files]
+    assert sum(map(len, sizes)) == 120 == len(got)
+    assert all(len(own) == 1 or (sum(own) <= 4000 and len(own) <= 40) for own in sizes)
+
+
+def test_archive_of_no_pages(spark):
+    folder = new_folder(spark, "test-no-pages")
+    web_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert web_archive.read_archive(spark, folder).count() == 0
+
+
 def test_archive_dates_are_in_utc(spark):
     folder, before = new_folder(spark, "test-dates"), spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
