@@ -15,7 +15,7 @@ fixed size that is safe to broadcast into the transform.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -155,3 +155,27 @@ def text_feature_pipeline(width: int = DEFAULT_WIDTH, terms_col: str = "filtered
             IDF(inputCol="rawFeatures", outputCol="features"),
         ]
     )
+
+
+def fit_text_features(
+    docs: DataFrame, width: int = DEFAULT_WIDTH, terms_col: str = "filtered_words", keep: tuple[str, ...] = ()
+) -> tuple[PipelineModel | None, DataFrame]:
+    """Fit :func:`text_feature_pipeline` on ``docs`` and return the model with the vectors of every row.
+
+    The texts are split and hashed once: their term counts, one short vector
+    per row, are stored and serve both the fit and the weighting.  The result
+    has the ``keep`` columns, ``rawFeatures`` and ``features``; rows with null
+    terms are not learnt from and have null vectors.  Without any terms there
+    is nothing to fit, so the model is None and all vectors are null.
+    """
+    hashing, weighting = text_feature_pipeline(width, terms_col).getStages()
+    terms = F.col(terms_col)
+    whole = docs.select(*keep, terms.isNotNull().alias("_has_terms"), F.coalesce(terms, F.array()).alias(terms_col))
+    counts = stored(hashing.transform(whole).drop(terms_col), "term-counts")
+    if counts.where("_has_terms").isEmpty():
+        none = F.lit(None).cast(counts.schema["rawFeatures"].dataType)
+        return None, counts.select(*keep, none.alias("rawFeatures"), none.alias("features"))
+    weights = weighting.fit(counts.where("_has_terms"))
+    vectors = weights.transform(counts)
+    known = {c: F.when(F.col("_has_terms"), F.col(c)) for c in ("rawFeatures", "features")}
+    return PipelineModel(stages=[hashing, weights]), vectors.withColumns(known).drop("_has_terms")

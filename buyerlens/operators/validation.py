@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.purchase_rules import reasons_from, typed_fields
 from buyerlens.schemas import PURCHASE_COLUMNS
+from buyerlens.session import stored
 
 RAW_COLUMNS = ("file_name", "line_number", "file_date", *PURCHASE_COLUMNS)
 _PARSED = ("quantity", "customer_id", "invoice_date", "unit_price")
@@ -102,12 +103,19 @@ def status_from_checked(checked: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows that occur at least twice, with their number of copies.
 
-    Nulls compare equal to nulls.  A grouped count over all columns combines
-    copies map-side, so even a row repeated a huge number of times costs one
-    row per task before the shuffle.
+    Nulls compare equal to nulls.  Row hashes are counted first, combined
+    map-side, and the repeated ones are stored; while their list is small it
+    goes to the rows.  So rows that occur once are never shuffled with all
+    their columns, and a row repeated a huge number of times costs one row per
+    task.  ``df`` is read twice.
     """
+    row_hash = F.xxhash64(*df.columns)
+    hashes = df.select(row_hash.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(hashes.where("n >= 2").select("_hash"), "repeated-rows")
     return (
-        df.groupBy(*df.columns)
+        df.withColumn("_hash", row_hash)
+        .join(repeated, "_hash", "left_semi")
+        .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_col))
         .where(F.col(count_col) >= 2)
     )

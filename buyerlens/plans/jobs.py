@@ -51,19 +51,13 @@ def review_flags(reviews: DataFrame, with_features: bool = False, width: int = T
     exactly when its text is not null.  With ``with_features`` the TF-IDF
     pipeline is fitted and applied and the flag is read off the vectors;
     otherwise the flag is taken from the text directly and the features are
-    skipped, which gives the same flag without two extra passes over the text.
+    skipped, which gives the same flag without splitting the text.
     """
     if not with_features:
         return reviews.select("cid", has_text("review_str").alias("positive_review"))
-    featured = TF.with_terms(reviews)
-    docs = featured.where(F.col("review_str").isNotNull())
-    model = TF.text_feature_pipeline(width).fit(docs)
-    scored = model.transform(docs).select(
-        "cid", positive_flag(placeholder_sentiment("features")).alias("positive_review")
-    )
+    _, featured = TF.fit_text_features(TF.with_terms(reviews), width, keep=("cid",))
     # Rows without text get no vector, so the placeholder rule labels them neutral.
-    unscored = featured.where(F.col("review_str").isNull()).select("cid", F.lit(False).alias("positive_review"))
-    return scored.unionAll(unscored)
+    return featured.select("cid", positive_flag(placeholder_sentiment("features")).alias("positive_review"))
 
 
 def review_job(

@@ -15,6 +15,8 @@ from buyerlens.functions.text import remove_stop_words, tokenize
 from buyerlens.operators import text_features as TF
 from buyerlens.sources import tables
 
+from .conftest import bag
+
 GOLDEN = [
     ("The  Film, was GOOD.", ["the", "", "film,", "was", "good."], ["", "film,", "good."]),
     (" a b  ", ["", "a", "b"], ["", "b"]),
@@ -166,6 +168,23 @@ def test_flag_from_features_equals_flag_from_text(spark, odd):
     from buyerlens.plans.jobs import review_flags
 
     r = tables.reviews(spark, odd)
-    from .conftest import bag
-
     assert bag(review_flags(r, with_features=True).collect()) == bag(review_flags(r).collect())
+
+
+def test_fitted_features_equal_the_plain_pipeline(spark, odd):
+    terms = TF.with_terms(tables.reviews(spark, odd))
+    model, featured = TF.fit_text_features(terms, keep=("review_id",))
+    docs = terms.where(F.col("review_str").isNotNull())
+    plain = TF.text_feature_pipeline().fit(docs).transform(docs)
+    want = bag(plain.select("review_id", F.col("features").cast("string")).collect())
+    assert bag(featured.where("features is not null").select("review_id", F.col("features").cast("string")).collect()) == want
+    assert bag(model.transform(docs).select("review_id", F.col("features").cast("string")).collect()) == want
+    assert featured.count() == terms.count()
+
+
+def test_reviews_without_any_text_are_flagged_false(spark):
+    from buyerlens.plans.jobs import review_flags
+
+    for rows in ([], [(1, None), (1, None)]):
+        df = spark.createDataFrame(rows, "cid int, review_str string")
+        assert [tuple(r) for r in review_flags(df, with_features=True).collect()] == [(1, False)] * len(rows)
