@@ -152,9 +152,8 @@ def _pairs_around_centres(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.distinct()
 
 
-def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's key, the size of its shingle set and the smallest key that links reach."""
-    texts = docs.select(row_key().alias("key"), "text")
+def _grouped(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The key of each row of ``texts`` (key, text), the size of its shingle set and the smallest key that links reach."""
     signed = stored(
         texts.mapInArrow(_signatures(shingle_words), "key long, n_shingles long, set_1 long, set_2 long, bands array<long>"),
         "signatures",
@@ -214,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
     component_id is null where no member of the group has an id.
     """
     key, component = F.col("key"), F.col("component")
-    return _grouped(docs, shingle_words, percent).select(
+    return _grouped(docs.select(row_key().alias("key"), "text"), shingle_words, percent).select(
         F.when(key < NAMELESS, key).alias("doc_id"),
         "n_shingles",
         F.when(component < NAMELESS, component).alias("component_id"),
@@ -222,13 +221,30 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
     )
 
 
+def _keyed(docs: DataFrame, shared_ids: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as (row, key); where different texts share a doc_id, each text has a key of its own."""
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        row_key().alias("key"),
+        F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(NAMELESS - 1)).alias("made"),
+    )
+    own = F.when(F.col("shared_id").isNull(), F.col("key")).otherwise(F.lit(NAMELESS) + F.col("made"))
+    return rows.join(shared_ids, F.col("key") == F.col("shared_id"), "left").select("row", own.alias("key"))
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of each group of near-copies, with all its columns, and every text without words."""
-    groups = stored(_grouped(docs, shingle_words, percent), "groups")
+    """Keep one row of each group of near-copies, with all its columns, and every text without words.
+
+    Rows are told apart by doc_id and text, so merged corpora whose documents share ids lose no text.
+    """
+    ids = docs.select(F.col("doc_id").cast("long").alias("shared_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    ids = ids.where("shared_id is not null").groupBy("shared_id").agg(F.min("text").alias("x"), F.max("text").alias("y"))
+    shared_ids = stored(ids.where("x < y").select("shared_id"), "shared-ids")
+    texts = _keyed(docs.select("doc_id", "text"), shared_ids).select("key", "row.text")
+    groups = stored(_grouped(texts, shingle_words, percent), "groups")
     copies = groups.where("key <> component").select("key").distinct()
     repeated = groups.where("n_shingles > 0").groupBy("key").count().where("count > 1").select("key")
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
-    rows = rows.join(copies, "key", "left_anti")
+    rows = _keyed(docs, shared_ids).join(copies, "key", "left_anti")
     once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
     return rows.join(repeated, "key", "left_anti").union(once).select("row.*")
 

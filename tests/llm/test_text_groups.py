@@ -72,6 +72,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in got.collect()) == [0, 2, 100, 101, 102]
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    # Made-up rows as of two merged corpora, each with its own numbering.
+    texts = [" ".join(prose(s, 30)) for s in range(40, 46)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2]), (2, texts[0]), (3, texts[3]), (4, texts[3]), (4, None), (5, texts[4])]
+    got = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text or "" for r in got) == sorted(["", *texts[:5]])
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark):
     passage = prose(5, 40)
     texts = [
