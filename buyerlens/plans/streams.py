@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.plans.quality import PURCHASE_FILE_LOAD_SQL
 from buyerlens.session import new_workspace
 from buyerlens.sources.tables import table_path
+from buyerlens.streaming import invoices as SI
 from buyerlens.streaming import metrics as SM
 from buyerlens.streaming import purchases as SP
 from buyerlens.streaming import reviews as SR
@@ -127,3 +128,29 @@ def stream_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return SM.read_customer_metrics(spark, out)
+
+
+def stream_invoice_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream purchase lines into invoices; return them with alerts on those far above earlier spending."""
+    ws = new_workspace(spark, "stream-invoices")
+    out = ws.path("state", "invoices")
+    run_to_completion(
+        SI.invoice_stream(spark, table_path(source_dir, "purchase_file_lines"), out, ws.path("checkpoints", "invoices"))
+    )
+    return SI.read_invoice_alerts(spark, out)
+
+
+_DISTINCT_LINES_SQL = """
+(SELECT file_name, line_number, max(file_date) AS file_date, invoice_number, stock_code, detail, quantity, invoice_date,
+        unit_price, customer_id, country FROM purchase_file_lines GROUP BY ALL)
+"""
+
+STREAM_INVOICE_ALERTS_SQL = f"""
+WITH i AS (SELECT customer_id, invoice_number, min(invoice_date) AS invoice_date,
+                  CAST(coalesce(SUM(quantity * unit_price), 0) AS DECIMAL(38,3)) AS amount
+           FROM ({PURCHASE_FILE_LOAD_SQL.replace("purchase_file_lines", _DISTINCT_LINES_SQL)}) v
+           WHERE customer_id IS NOT NULL AND invoice_number IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL),
+e AS (SELECT i.*, COUNT(o.amount) AS earlier_invoices, CAST(coalesce(SUM(o.amount), 0) AS DECIMAL(38,3)) AS earlier_amount
+      FROM i LEFT JOIN i o ON o.customer_id = i.customer_id AND o.invoice_date < i.invoice_date AND o.amount > 0 GROUP BY ALL)
+SELECT *, earlier_invoices >= 3 AND amount * earlier_invoices > 3 * earlier_amount AS unusual FROM e
+"""

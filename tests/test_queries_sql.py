@@ -15,7 +15,9 @@ from buyerlens.plans import io as IO
 from buyerlens.plans import jobs as J
 from buyerlens.plans import labels as L
 from buyerlens.plans import landings
+from buyerlens.plans import products as P
 from buyerlens.plans import quality as Q
+from buyerlens.plans import rings
 from buyerlens.plans import streams as S
 from buyerlens.plans import text as T
 from buyerlens.plans import trends as D
@@ -46,6 +48,11 @@ CASES = [
     (D.products_bought_together, D.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (D.review_length_profile, D.REVIEW_LENGTH_PROFILE_SQL),
     (D.label_agreement, D.LABEL_AGREEMENT_SQL),
+    (P.product_catalogue, P.PRODUCT_CATALOGUE_SQL),
+    (P.product_price_history, P.PRODUCT_PRICE_HISTORY_SQL),
+    (P.returns_without_purchase, P.RETURNS_WITHOUT_PURCHASE_SQL),
+    (rings.review_rings, rings.REVIEW_RINGS_SQL),
+    (L.sentiment_terms, L.SENTIMENT_TERMS_SQL),
     (erasure.erased_customers, erasure.ERASED_CUSTOMERS_SQL),
     (landings.backfill_run_dates, landings.BACKFILL_RUN_DATES_SQL),
     (landings.revenue_restatements, landings.REVENUE_RESTATEMENTS_SQL),
@@ -76,6 +83,7 @@ CASES = [
     (IO.csv_round_trip, IO.CSV_ROUND_TRIP_SQL),
     (S.stream_review_flags, J.REVIEW_JOB_SQL),
     (S.stream_customer_metrics, B.USER_BEHAVIOUR_METRICS_SQL),
+    (S.stream_invoice_alerts, S.STREAM_INVOICE_ALERTS_SQL),
 ]
 
 # Streams keep one delivery of each landed line; when deliveries agree (as in

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from buyerlens.operators import metrics as M
 from buyerlens.operators import text_features as TF
 from buyerlens.operators import validation as V
+from buyerlens.plans.streams import stream_invoice_alerts
 from buyerlens.session import new_workspace
 from buyerlens.sources import tables
+from buyerlens.streaming import invoices as SI
 from buyerlens.streaming import metrics as SM
 from buyerlens.streaming import purchases as SP
 from buyerlens.streaming import reviews as SR
@@ -189,3 +191,25 @@ def test_late_redeliveries_are_skipped_and_old_first_deliveries_kept(spark, odd)
         batch.coalesce(1).write.mode("append").parquet(ws.path("landing"))
         run_to_completion(SP.purchase_ingest_stream(spark, ws.path("landing"), typed, quarantine, ws.path("ck")))
     assert read_batches(spark, typed).count() == 2
+
+
+def test_invoice_alerts_do_not_depend_on_arrival(spark, small):
+    """Latest invoices first, with a stop in between, gives what one run over all lines gives."""
+    ws = new_workspace(spark, "test-stream-invoices")
+    parts = land_in_parts(tables.purchase_file_lines(spark, small), ws.path("parts"), 3, order=[F.desc("file_date")])
+    landing, out, ck = ws.path("landing"), ws.path("invoices"), ws.path("ck")
+    for _ in staged_copy(spark, parts, landing):
+        run_to_completion(SI.invoice_stream(spark, landing, out, ck))
+    alerts = SI.read_invoice_alerts(spark, out)
+    assert bag(alerts.collect()) == bag(stream_invoice_alerts(spark, small).collect())
+
+
+def test_alert_compares_with_earlier_invoices_only(spark):
+    rows = [(1, 5), (2, 0), (2, -7), (2, 5), (3, 5), (4, 15), (4, 16), (5, 70)]
+    rows = ", ".join(f"(1, '{i}', timestamp_ntz'2024-01-0{day} 09:00', {amount}BD)" for i, (day, amount) in enumerate(rows))
+    invoices = spark.sql(f"SELECT * FROM VALUES {rows} AS t(customer_id, invoice_number, invoice_date, amount)")
+    got = {r.invoice_number: (r.earlier_invoices, int(r.earlier_amount), r.unusual) for r in SI.with_alerts(invoices).collect()}
+    assert got == {
+        "0": (0, 0, False), "1": (1, 5, False), "2": (1, 5, False), "3": (1, 5, False), "4": (2, 10, False),
+        "5": (3, 15, False), "6": (3, 15, True), "7": (5, 46, True),
+    }
