@@ -18,7 +18,7 @@ from buyerlens.llm.words import blocks, run_hashes, running_sums
 
 #: After so many pieces a worker starts a new memory.  It keeps the last one beside it and
 #: takes over what is used again, so frequent pieces are never forgotten.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 
 _VALUES = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
