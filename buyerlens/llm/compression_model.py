@@ -25,6 +25,8 @@ from buyerlens.llm.words import blocks, mixed, words
 ORDER, EDGE = 5, 255
 #: So many of the most frequent byte runs are priced within the tasks; the scores do not depend on it.
 MOST_RUNS = 2_000_000
+#: A task that counts keys holds about twice so many at once.
+HELD_KEYS = 1_000_000
 #: So many of the most frequent words are counted without a shuffle.
 FREQUENT_WORDS = 1_000_000
 
@@ -62,24 +64,31 @@ def _counted(order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[list] = [[], []]
 
-        def added(kind: int) -> Iterator[pa.RecordBatch]:
+        def added(kind: int, least: int) -> Iterator[pa.RecordBatch]:
+            """Add up the counts held, and hand them on if there are ``least`` keys or more."""
             keys, counts = _tally(parts[kind])
+            parts[kind] = [(keys, counts)]
+            if len(keys) < least:
+                return
             parts[kind] = []
             for at in range(0, len(keys), 100_000):
                 columns = [pa.array(x[at : at + 100_000].astype(np.int64)) for x in (keys.view(np.int64), counts)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind, np.int8)), *columns], ["kind", "key", "n"])
 
+        def taken(kind: int, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+            parts[kind].append(np.unique(keys, return_counts=True))
+            if sum(len(x[0]) for x in parts[kind]) > 2 * HELD_KEYS:
+                yield from added(kind, HELD_KEYS)
+
+        # A batch may hold far more text than its keys have room for, so keys are added up block by block.
         for batch in batches:
             for found in words(batch["text"]):
-                parts[0].append(np.unique(found.hashes, return_counts=True))
+                yield from taken(0, found.hashes)
             for _, data, bounds in blocks(batch["text"]):
-                parts[1].append(np.unique(_runs(data, bounds, order)[0], return_counts=True))
-            for kind in (0, 1):
-                if sum(len(x[0]) for x in parts[kind]) > 1_000_000:
-                    yield from added(kind)
+                yield from taken(1, _runs(data, bounds, order)[0])
         for kind in (0, 1):
             if parts[kind]:
-                yield from added(kind)
+                yield from added(kind, 0)
 
     return run
 
@@ -177,7 +186,8 @@ def _scored(frequent_runs, frequent_words, order: int):
         (run_lookup, prices), (word_lookup, counts) = frequent_runs.value, frequent_words.value
         # A key that is not found has position -1, and the value there is 0.
         prices, logs = np.append(prices, 0), np.append(np.log10(counts + 1.0), 0)
-        for batch in batches:
+        # What is found for a text is larger than the text, so few texts are taken at a time.
+        for batch in (whole.slice(at, 1_000) for whole in batches for at in range(0, len(whole), 1_000)):
             scores, n_words, n_known, known_logs, rare, runs_left = [], [], [], [], [], []
             for _, data, bounds in blocks(batch["text"]):
                 runs, ends = _runs(data, bounds, order)

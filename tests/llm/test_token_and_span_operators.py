@@ -8,9 +8,11 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -136,6 +138,24 @@ def test_byte_model_gives_probabilities_that_add_up(spark):
     assert compression_model.text_scores(docs.limit(0), docs).count() == 0
 
 
+def test_counting_needs_no_more_memory_for_a_batch_with_much_text(monkeypatch):
+    monkeypatch.setattr(compression_model, "HELD_KEYS", 100_000, raising=False)
+    # Made-up letters without any order, so nearly every run of six occurs once.
+    texts = ["".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz ", k=200_000)) for k in range(12)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    try:
+        runs = words = 0
+        for part in compression_model._counted(5)(iter([batch])):
+            kind, n = part["kind"].to_numpy(), part["n"].to_numpy()
+            runs, words = runs + n[kind == 1].sum(), words + n[kind == 0].sum()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (runs, words) == (12 * 200_001, sum(len(t.split()) for t in texts))
+    assert peak < 60_000_000
+
+
 def test_scores_do_not_depend_on_what_the_tasks_hold(spark):
     # Made-up words; some texts are not learnt from.
     pick = random.Random(1)
