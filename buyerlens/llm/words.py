@@ -78,7 +78,11 @@ def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first text, UTF-8 bytes, bounds of the texts in them); null counts as empty."""
+    """Yield (first text, UTF-8 bytes, bounds of the texts in them); null counts as empty.
+
+    After the last block, memory that Arrow keeps from earlier texts goes back to the system:
+    a worker lives on between tasks, and many of them share a machine.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -93,6 +97,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         end = min(max(end, row + 1), len(texts))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array) -> Iterator[Words]:

@@ -8,9 +8,11 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from buyerlens.llm import decontamination, licences, line_frequency, near_duplicates, toxicity
+from buyerlens.llm.words import words as hashed_words
 
 SCHEMA = "doc_id long, text string, source string, key string"
 
@@ -228,3 +230,14 @@ def test_toxicity_is_learnt_from_positive_examples(spark):
     assert sum((r.p >= 0.5) == toxic[r.doc_id] for r in scored) >= 0.95 * len(scored)
     nothing = toxicity.train(docs, labels.limit(0))
     assert docs.where(toxicity.toxicity(nothing) < 0.5).count() == 600
+
+
+def test_memory_of_earlier_texts_is_given_back(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    assert [len(found.hashes) for found in hashed_words(pa.array(["two words", None]))] == [2] and released == [True]
