@@ -270,3 +270,11 @@ def test_csv_keeps_backslashes_empty_text_and_nulls(spark):
     assert bag(C.read_csv(spark, ws.path("t"), df.schema).collect()) == bag(df.collect())
     C.write_csv(df, ws.path("u"))
     assert bag(C.read_csv_inferred(spark, ws.path("u")).collect()) == bag(df.collect())
+
+
+def test_a_task_with_many_records_writes_many_csv_files(spark, tmp_path):
+    path = str(tmp_path / "many")
+    C.write_csv(spark.range(2 * C.RECORDS_PER_FILE + 1).coalesce(1), path)
+    back = C.read_csv(spark, path, "id long").select("id", "_metadata.file_path")
+    sizes = [r["count"] for r in back.groupBy("file_path").count().collect()]
+    assert sorted(sizes) == [1, C.RECORDS_PER_FILE, C.RECORDS_PER_FILE]
