@@ -10,6 +10,8 @@ from buyerlens.schemas import PURCHASE_COLUMNS
 from buyerlens.session import stored
 
 RAW_COLUMNS = ("file_name", "line_number", "file_date", *PURCHASE_COLUMNS)
+#: Repeated row hashes are marked in a table of up to 2**_WORDS_LOG2 words of 64 bits.
+_WORDS_LOG2 = 20
 _PARSED = ("quantity", "customer_id", "invoice_date", "unit_price")
 
 
@@ -104,17 +106,21 @@ def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows that occur at least twice, with their number of copies.
 
     Nulls compare equal to nulls.  Row hashes are counted first, combined
-    map-side, and the repeated ones are stored; while their list is small it
-    goes to the rows.  So rows that occur once are never shuffled with all
-    their columns, and a row repeated a huge number of times costs one row per
-    task.  ``df`` is read twice.
+    map-side, and each repeated one sets a bit in a table of fixed size that
+    goes to the rows.  Only rows whose bit is set are shuffled with all their
+    columns and counted: the repeated ones and a few others, which the count
+    leaves out.  A row repeated a huge number of times costs one row per task.
+    ``df`` is read twice.
     """
     row_hash = F.xxhash64(*df.columns)
+    word = F.shiftrightunsigned("_hash", 64 - _WORDS_LOG2)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_hash").bitwiseAND(F.lit(63)).cast("int"))
     hashes = df.select(row_hash.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
-    repeated = stored(hashes.where("n >= 2").select("_hash"), "repeated-rows")
+    repeated = hashes.where("n >= 2").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return (
         df.withColumn("_hash", row_hash)
-        .join(repeated, "_hash", "left_semi")
+        .join(F.broadcast(stored(repeated, "repeated-rows")), word == F.col("_word"))
+        .where(F.col("_bits").bitwiseAND(bit) != 0)
         .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_col))
         .where(F.col(count_col) >= 2)

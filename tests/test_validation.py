@@ -120,6 +120,21 @@ def test_duplicates_treat_nulls_as_equal(spark):
     assert got == {(None, "a"): 2, ("x", None): 3}
 
 
+def test_rows_that_occur_once_stay_where_they_are_also_beside_many_repeated_ones(spark):
+    rows = spark.range(6000).selectExpr("if(id < 4000, id div 2, id) as k", "cast(null as string) as v")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # No list of repeated rows is short enough to be broadcast by its size.
+    spark.conf.set(threshold, "-1")
+    try:
+        found = V.duplicate_rows(rows)
+        assert sorted((r.k, r.v, r.copies) for r in found.collect()) == [(k, None, 2) for k in range(2000)]
+        plan = found._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_numbers_and_dates_end_with_their_last_digit_and_prices_round_once(spark):
     # Made-up fields with a line break at the end, and a price just under a half.
     df = spark.createDataFrame([("1\n", "1.5\n", "1/5/2023 9:07\n"), ("1", "1.2344999999999999999", "1/5/2023 9:07")], "q string, p string, d string")
