@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.plans import jobs
@@ -36,21 +36,29 @@ def erase_rows(spark: SparkSession, path: str, key: str, values: list[int]) -> t
     parts = rows.groupBy(F.col(_DATE) if dated else F.lit(0).alias(_DATE))
     counts = parts.agg(F.count_if(hit).alias("erased"), F.count_if(~hit).alias("kept")).collect()
     affected = [r[_DATE] for r in counts if r.erased]
-    if affected:
-        # A date that loses all its rows has nothing to replace it, so then the whole dataset is written anew.
-        whole = not dated or any(r.erased and not r.kept for r in counts)
-        kept = rows.where(~hit) if whole else rows.where(~hit & F.col(_DATE).isin(affected))
-        aside = f"{shared_dir(spark)}/buyerlens/kept-{uuid.uuid4().hex[:12]}"
-        kept.write.parquet(aside)
-        writer = spark.read.schema(kept.schema).parquet(aside).write.mode("overwrite")
-        if dated:
-            writer = writer.partitionBy(_DATE).option("partitionOverwriteMode", "static" if whole else "dynamic")
-        writer.parquet(path)
-        remove_made(spark, aside)
-        spark.catalog.refreshByPath(path)
+    # A date that loses all its rows has nothing to replace it, so then the whole dataset is written anew.
+    if affected and (not dated or any(r.erased and not r.kept for r in counts)):
+        _replace(spark, rows.where(~hit), path, {"partitionOverwriteMode": "static"}, F.col(_DATE) if dated else None)
+    else:
+        for date in affected:
+            # Written with its date as a constant, a date's rows need no sorting by it.
+            own = F.lit(date).cast(rows.schema[_DATE].dataType)
+            kept = rows.where(~hit & F.col(_DATE).eqNullSafe(own)).drop(_DATE)
+            _replace(spark, kept, path, {"partitionOverwriteMode": "dynamic"}, own)
     return sum(r.erased for r in counts), sum(r.kept for r in counts)
 
 
+def _replace(spark: SparkSession, kept: DataFrame, path: str, options: dict[str, str], date: Column | None) -> None:
+    """Write ``kept`` aside and then in place of what is at ``path``, under ``date`` if there is one."""
+    aside = f"{shared_dir(spark)}/buyerlens/kept-{uuid.uuid4().hex[:12]}"
+    kept.write.parquet(aside)
+    copy = spark.read.schema(kept.schema).parquet(aside)
+    writer = (copy if date is None else copy.withColumn(_DATE, date)).write.mode("overwrite").options(**options)
+    (writer if date is None else writer.partitionBy(_DATE)).parquet(path)
+    remove_made(spark, aside)
+    spark.catalog.refreshByPath(path)
+
+
 def erase_customers(spark: SparkSession, workspace: Workspace, customers: list[int]) -> DataFrame:
     """Erase ``customers`` from all datasets of a finished :func:`jobs.full_refresh` and renew its reports.
 

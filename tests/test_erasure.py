@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from buyerlens.plans import jobs
+from buyerlens.plans import erasure, jobs
 from buyerlens.plans.erasure import DATASETS, erase_customers, erase_rows
 from buyerlens.session import new_workspace
 from buyerlens.sources import tables
@@ -50,3 +50,20 @@ def test_only_dates_with_the_customer_are_written_anew(spark):
     path += "2"
     second = files("2024-01-02")
     assert erase_rows(spark, path, "k", [1]) == (1, 3) and files("2024-01-02") == second
+
+
+def test_rows_of_a_date_are_not_sorted_by_it(spark, monkeypatch):
+    path = new_workspace(spark, "test-unsorted").path("d")
+    df = spark.range(6).selectExpr("cast(id % 3 as int) k", "if(id < 3, date'2024-01-01', null) ds")
+    df.write.partitionBy("ds").parquet(path)
+    calls, replace = [], erasure._replace
+
+    def noted(spark, kept, path, options, date):
+        # Spark sorts by a date that is a column, but not by a constant.
+        calls.append((kept.columns, date._jc.toString()))
+        replace(spark, kept, path, options, date)
+
+    monkeypatch.setattr(erasure, "_replace", noted)
+    assert erase_rows(spark, path, "k", [1]) == (2, 4)
+    assert [columns for columns, _ in calls] == [["k"], ["k"]] and all("CAST" in date for _, date in calls)
+    assert bag(spark.read.parquet(path).collect()) == bag(df.where("k <> 1").collect())
