@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.llm.tables import NAMELESS, read, row_key, stored
+from buyerlens.llm.tables import NAMELESS, read, row_key, stored, with_marks
 from buyerlens.llm.words import mixed, shingles, words
 
 #: With 28 bands of 6 coordinates, two sets of similarity 0.85 miss each other twice in a million.
@@ -170,8 +170,9 @@ def _grouped(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     centres = members.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("x"))
     members = stored(members.join(centres.select("bucket", F.col("x.node").alias("centre")), "bucket"), "members")
 
-    nodes = members.select(F.col("node").alias("key")).distinct()
-    sets = stored(texts.join(nodes, "key").mapInArrow(_shingle_sets(shingle_words), "key long, shingles array<long>"), "sets")
+    nodes = stored(members.select(F.col("node").alias("key")).distinct(), "nodes")
+    compared_texts = with_marks(texts, nodes).where("marked").drop("marked").join(nodes, "key")
+    sets = stored(compared_texts.mapInArrow(_shingle_sets(shingle_words), "key long, shingles array<long>"), "sets")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) with both shingle sets, x and y."""
@@ -242,11 +243,14 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     shared_ids = stored(ids.where("x < y").select("shared_id"), "shared-ids")
     texts = _keyed(docs.select("doc_id", "text"), shared_ids).select("key", "row.text")
     groups = stored(_grouped(texts, shingle_words, percent), "groups")
-    copies = groups.where("key <> component").select("key").distinct()
+    copies = stored(groups.where("key <> component").select("key").distinct(), "copies")
     repeated = groups.where("n_shingles > 0").groupBy("key").count().where("count > 1").select("key")
-    rows = _keyed(docs, shared_ids).join(copies, "key", "left_anti")
-    once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
-    return rows.join(repeated, "key", "left_anti").union(once).select("row.*")
+    repeated = stored(repeated, "repeated")
+    rows = with_marks(_keyed(docs, shared_ids), copies.union(repeated))
+    marked = rows.where("marked").join(copies, "key", "left_anti")
+    once = marked.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    kept = rows.where("not marked").union(marked.join(repeated, "key", "left_anti").select(rows.columns))
+    return kept.union(once.select(rows.columns)).select("row.*")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

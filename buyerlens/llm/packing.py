@@ -14,7 +14,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ def _pieces(tokenizer: str, capacity: int, end_id: int, with_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
@@ -38,11 +38,13 @@ def _pieces(tokenizer: str, capacity: int, end_id: int, with_ids: bool):
                     ids += end
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
-                        rows.append((doc, k, start // 4, len(own) // 4, zlib.crc32(own), own if with_ids else None))
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                        length = len(own) // 4
+                        rows.append((doc, k, start // 4, length, zlib.crc32(own), seen[length], own if with_ids else None))
+                        seen[length] += 1
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "earlier", "ids"],
                 )
 
     return run
@@ -53,10 +55,11 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), end each text with ``end_id`` and cut those over ``capacity`` tokens.
 
-    One row per piece: doc_id, piece (from 0), start, length, ids_crc32 and, if asked for,
-    ids (little-endian unsigned 32-bit numbers).  A null text counts as empty.
+    One row per piece: doc_id, piece (from 0), start, length, ids_crc32, earlier (the number of
+    pieces of this length that the same task cut before) and, if asked for, ids (little-endian
+    unsigned 32-bit numbers).  A null text counts as empty.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, earlier long, ids binary"
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _pieces(tokenizer, capacity, end_id, with_ids), schema
     )
@@ -205,32 +208,32 @@ def plan_sequences(counts: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Add sequence_id and offset to ``pieces`` (with a column length, from 1 to ``capacity``).
+    """Add sequence_id and offset to ``pieces``, as :func:`token_pieces` returns them, and drop earlier.
 
-    Every sequence holds at most ``capacity`` tokens, without gaps.  The pieces of a length
-    are numbered within the part of the table that wrote them, so a length that a third of
-    all pieces share is not gathered in one task.
+    Every sequence holds at most ``capacity`` tokens, without gaps.  The pieces are written
+    once and never shuffled: a piece's number among all of its length is its number within
+    the task that cut it, after those of the tasks before, and the plan says where it goes.
     """
-    pieces = stored(pieces.withColumn("_part", F.spark_partition_id()), "pieces")
+    spark = pieces.sparkSession
+    pieces = stored(pieces.withColumn("_part", F.spark_partition_id()), "pieces", compression="zstd")
     sizes = stored(pieces.groupBy("length", "_part").agg(F.count("*").alias("_n")), "lengths")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in sizes.groupBy("length").agg(F.sum("_n")).collect():
         counts[length] = n
     rows, _ = plan_sequences(counts)
-    keys = (rows[:, 0] << 44) + rows[:, 1]
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def placed(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(keys, (length.to_numpy() << 44) + rank.to_numpy(), "right") - 1
-        return pd.DataFrame({"sequence_id": rows[at, 3] + rank.to_numpy() - rows[at, 1], "offset": rows[at, 4]})
+    plan = pa.table(dict(zip(("_length", "_first", "_pieces", "_sequence", "offset"), rows.T, strict=True)))
 
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    own = F.row_number().over(Window.partitionBy("length", "_part").orderBy(F.monotonically_increasing_id()))
-    ranked = stored(pieces.withColumn("_own", own).join(sizes, ["length", "_part"]), "ranked")
-    place = placed("length", F.col("_before") + F.col("_own") - 1)
-    columns = [c for c in pieces.columns if c != "_part"]
-    return ranked.select(*columns, place.alias("_place")).select(*columns, "_place.sequence_id", "_place.offset")
+    # One row per task, with the numbers at which its pieces of each length begin.
+    parts = sizes.groupBy("_part").agg(F.map_from_entries(F.collect_list(F.struct("length", "_before"))).alias("_before"))
+    number = F.col("_before")[F.col("length")] + F.col("earlier")
+    columns = [c for c in pieces.columns if c not in ("_part", "earlier")]
+    numbered = pieces.join(F.broadcast(parts), "_part").select(*columns, number.alias("_number"))
+    after = F.col("_number") - F.col("_first")
+    own_run = (F.col("length") == F.col("_length")) & (after >= 0) & (after < F.col("_pieces"))
+    placed = numbered.join(F.broadcast(spark.createDataFrame(plan)), own_run)
+    return placed.select(*columns, (F.col("_sequence") + after).alias("sequence_id"), "offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, with_ids: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from buyerlens.llm import decontamination, licences, line_frequency, near_duplicates, toxicity
+from buyerlens.llm.tables import with_marks
 from buyerlens.llm.words import words as hashed_words
 
 SCHEMA = "doc_id long, text string, source string, key string"
@@ -74,6 +75,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in got.collect()) == [0, 2, 100, 101, 102]
 
 
+def test_marks_are_on_all_keys_and_few_others(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("key")).union(spark.sql("select cast(null as long)"))
+    marked = {r.key for r in with_marks(rows, rows.where("key % 10 = 0")).where("marked").collect()}
+    assert marked >= set(range(0, 100_000, 10)) and len(marked) < 10_500
+    assert with_marks(rows, rows).count() == 100_001
+    assert with_marks(rows, rows.limit(0)).where("marked").isEmpty()
+
+
 def test_different_texts_with_one_id_all_stay(spark):
     # Made-up rows as of two merged corpora, each with its own numbering.
     texts = [" ".join(prose(s, 30)) for s in range(40, 46)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from buyerlens.llm import compression_model, packing, personal_data, token_counts, web_archive
-from buyerlens.llm.tables import new_folder
+from buyerlens.llm.tables import new_folder, stored
 from buyerlens.llm.tokens import tokenizer_path
 
 TEXTS = ["a  b   c", "It's\n\n two <|endoftext|> x", None, "", "word " * 3000, "\x1c !\x1f a \0", "a  b   c", " "]
@@ -39,6 +39,26 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert rows.sequence_id.nunique() == -(-rows.length.sum() // 64)
 
 
+def test_token_ids_are_written_once_and_never_shuffled(spark, monkeypatch):
+    tables = []
+
+    def watched(df, *args, **options):
+        tables.append(df)
+        return stored(df, *args, **options)
+
+    monkeypatch.setattr(packing, "stored", watched)
+    # Made-up texts of few different lengths, cut by several tasks.
+    docs = spark.createDataFrame([(k, "word " * (k % 5)) for k in range(200)], "doc_id long, text string")
+    rows = packing.packed_documents(docs, tokenizer_path("word_bpe_49k.json"), capacity=16, with_ids=True)
+    (pieces,) = (df for df in tables if "ids" in df.columns)
+    assert pieces.select("_part").distinct().count() > 1
+    assert "Exchange" not in pieces._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    places = [(r.sequence_id, r.offset + k) for r in rows.collect() for k in range(r.length)]
+    assert len(places) == len(set(places)) == rows.agg(F.sum("length")).first()[0]
+    assert all(0 <= at < 16 for _, at in places)
+
+
 def test_plans_come_close_to_the_fewest_sequences():
     lengths = np.random.default_rng(2).lognormal(6, 1, 20_000).astype(int).clip(1, 4096)
     rows, n = packing.plan_sequences(np.bincount(lengths, minlength=4097))
